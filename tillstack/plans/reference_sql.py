@@ -1,0 +1,101 @@
+"""DuckDB SQL that states what several jobs return, used to test them.
+
+Each constant is a complete query over the raw tables registered as views
+under their own names.  The staged models are written once as common table
+expressions and shared by the report queries.  Counts are cast to BIGINT and
+ratios computed as one division of doubles, so the results line up with the
+Spark jobs' types.
+"""
+
+STAGED_CTES = """
+clean_documents AS (
+    SELECT document_id,
+           CAST(recordingdate AS DATE) AS receipt_date,
+           CAST(CAST(recordingdate AS DATE) AS TIMESTAMP) + to_seconds(printtime) AS receipt_datetime,
+           strftime(CAST(CAST(recordingdate AS DATE) AS TIMESTAMP) + to_seconds(printtime), '%H:%M:%S') AS receipt_time,
+           documenttype AS document_type,
+           CAST(generaltotalincludevat AS DECIMAL(18,2)) AS total_amount_inc_vat,
+           s__sequence AS source_sequence
+    FROM pos_documents WHERE document_id IS NOT NULL
+),
+clean_document_lines AS (
+    SELECT document_id, item_id, details AS item_name,
+           CAST(itemsqty AS DECIMAL(18,3)) AS quantity,
+           CAST(totalperline_incvat AS DECIMAL(18,2)) AS line_total_inc_vat
+    FROM documentlines WHERE document_id IS NOT NULL AND item_id IS NOT NULL
+),
+clean_payments AS (
+    SELECT receipt_id AS document_id, paymenttype AS payment_type,
+           CASE WHEN paymenttype = 3 THEN 1 ELSE 0 END AS is_credit,
+           creditcardtype AS credit_card_type,
+           accountnumber_moreinfo AS account_number_moreinfo
+    FROM receiptlines WHERE receipt_id IS NOT NULL
+),
+payment_context AS (
+    SELECT document_id, min(payment_type) AS payment_type, max(is_credit) AS is_credit,
+           min(credit_card_type) AS credit_card_type
+    FROM clean_payments WHERE account_number_moreinfo IS DISTINCT FROM '2'
+    GROUP BY document_id
+),
+sales_line_items AS (
+    SELECT l.document_id, h.receipt_datetime, h.receipt_date, h.receipt_time AS sale_time,
+           h.document_type, l.item_id, l.item_name, l.quantity, l.line_total_inc_vat,
+           h.total_amount_inc_vat AS receipt_total_inc_vat, p.payment_type, p.is_credit,
+           p.credit_card_type,
+           CASE WHEN h.total_amount_inc_vat < 0 THEN 1 ELSE 0 END AS is_return,
+           h.source_sequence
+    FROM clean_document_lines l
+    JOIN clean_documents h ON h.document_id = l.document_id
+    JOIN payment_context p ON p.document_id = l.document_id
+),
+daily_store_sales AS (
+    SELECT receipt_date AS sale_date, sum(line_total_inc_vat) AS total_sales_amount,
+           sum(quantity) AS total_units_sold, CAST(count(DISTINCT document_id) AS BIGINT) AS ticket_count
+    FROM sales_line_items GROUP BY receipt_date
+),
+clean_items AS (
+    SELECT item_id, itemdesc AS item_name, itemtype AS item_type_id,
+           CAST(costperunit AS DECIMAL(18,2)) AS cost_per_unit,
+           CAST(round(costperunit * 1.18, 2) AS DECIMAL(18,2)) AS cost_per_unit_inc_vat,
+           CAST(price1 AS DECIMAL(18,2)) AS sale_price,
+           CAST(round(price1 - costperunit * 1.18, 2) AS DECIMAL(18,2)) AS profit_per_unit_inc_vat
+    FROM pos_items WHERE item_id IS NOT NULL
+),
+clean_item_types AS (
+    SELECT type_id AS item_type_id, typedesc AS item_type_name FROM itemtypes WHERE type_id IS NOT NULL
+),
+store_stock AS (
+    SELECT * FROM inventory WHERE card_id = 11 AND cardsgroup = 3 AND item_id IS NOT NULL
+),
+work_shift_punches AS (
+    SELECT employee_id, employee_name, movementtype, attendancedatetime, sourcesequence,
+           lead(movementtype) OVER w AS next_code,
+           lead(attendancedatetime) OVER w AS next_ts,
+           lead(sourcesequence) OVER w AS next_seq
+    FROM fact_attendance_event
+    WHERE employee_id IS NOT NULL AND movementtype IN (1, 2, 91, 92)
+    WINDOW w AS (PARTITION BY employee_id ORDER BY attendancedatetime, sourcesequence)
+),
+work_shifts AS (
+    SELECT employee_id, employee_name, CAST(attendancedatetime AS DATE) AS shift_date,
+           attendancedatetime AS shift_start_ts, next_ts AS shift_end_ts,
+           sourcesequence AS start_sequence, next_seq AS end_sequence,
+           CAST(date_diff('second', attendancedatetime, next_ts) AS BIGINT) AS secs,
+           CAST(round(CAST(date_diff('second', attendancedatetime, next_ts) AS DECIMAL(38,6)) / 3600, 2) AS DECIMAL(18,2)) AS shift_duration_hours,
+           CASE WHEN CAST(attendancedatetime AS DATE) <> CAST(next_ts AS DATE) THEN 1 ELSE 0 END AS is_cross_midnight,
+           CASE WHEN movementtype IN (91, 92) OR next_code IN (91, 92) THEN 1 ELSE 0 END AS is_manual_correction
+    FROM work_shift_punches
+    WHERE movementtype IN (1, 91) AND next_code IN (2, 92)
+)
+"""
+
+
+def _with(body: str) -> str:
+    return "WITH " + STAGED_CTES + body
+
+
+DAILY_SALES_REPORT_SQL = _with("""
+SELECT sale_date, total_sales_amount, total_units_sold, ticket_count,
+       CAST(total_sales_amount AS DOUBLE) / ticket_count AS avg_ticket_amount
+FROM daily_store_sales
+""")
