@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.operators import sales, staging
+from tillstack.operators import calendar, dimensions, inventory, sales, staging, workforce
 from tillstack.sources.tables import RawTables
 
 
@@ -100,3 +100,48 @@ class Models:
     @cached_property
     def sales_fact(self) -> DataFrame:
         return sales.sales_fact(self.sales_line_items)
+
+    # inventory
+    @cached_property
+    def current_stock(self) -> DataFrame:
+        return inventory.current_stock(self.raw.inventory)
+
+    def product_velocity_as_of(self, as_of=None) -> DataFrame:
+        return inventory.product_velocity(self.current_stock, self.daily_product_sales, as_of)
+
+    @cached_property
+    def product_velocity(self) -> DataFrame:
+        return self.product_velocity_as_of()
+
+    @cached_property
+    def stock_health(self) -> DataFrame:
+        return inventory.stock_health(self.product_velocity)
+
+    # workforce
+    @cached_property
+    def work_shifts(self) -> DataFrame:
+        return workforce.work_shifts(self.raw.fact_attendance_event)
+
+    @cached_property
+    def normalized_punches(self) -> DataFrame:
+        return workforce.normalized_punches(self.clean_attendance)
+
+    @cached_property
+    def daily_employee_hours(self) -> DataFrame:
+        return workforce.daily_employee_hours(self.work_shifts)
+
+    # calendar and dimensions
+    def date_dimension_until(self, end_date=None, week_start: str = "sunday") -> DataFrame:
+        return calendar.date_dimension(self.raw.pos_documents, "recordingdate", week_start, end_date)
+
+    @cached_property
+    def date_dimension(self) -> DataFrame:
+        return self.date_dimension_until()
+
+    @cached_property
+    def product_dimension(self) -> DataFrame:
+        return dimensions.product_dimension(self.clean_items, self.clean_item_types)
+
+    @cached_property
+    def employee_dimension(self) -> DataFrame:
+        return dimensions.employee_dimension(self.clean_employees, self.clean_attendance)
