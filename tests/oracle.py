@@ -43,7 +43,7 @@ def _sort_key(row):
         if v is None:
             out.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, f"{v:.6e}"))
+            out.append((1, f"{v:.4f}"))
         else:
             out.append((2, str(v)))
     return out

@@ -18,7 +18,10 @@ from tillstack.operators.sales import category_names
 from tillstack.operators.staging import QTY, STORE_CARD_ID, STORE_CARDS_GROUP, store_stock_rows
 
 SUM_QTY = dec(28, 3)
-ZERO_QTY = F.lit(0).cast(SUM_QTY)
+
+
+def _zero_qty() -> Column:
+    return F.lit(0).cast(SUM_QTY)
 
 # Velocity bands on 30-day units: none <= 0, slow < 7, medium < 30, else fast.
 SLOW_BELOW = 7
@@ -64,7 +67,7 @@ def product_velocity(
         (F.col("sale_date") > F.date_sub(end, 30)) & (F.col("sale_date") <= end)
     )
     sold = recent.groupBy("item_id").agg(
-        F.sum(F.when(F.col("sale_date") > F.date_sub(end, 7), F.col("sold_qty")).otherwise(ZERO_QTY)).alias("s7"),
+        F.sum(F.when(F.col("sale_date") > F.date_sub(end, 7), F.col("sold_qty")).otherwise(_zero_qty())).alias("s7"),
         F.sum("sold_qty").alias("s30"),
     )
     j = stock.select("item_id", "current_inventory_qty").join(sold, "item_id", "left")
@@ -73,8 +76,8 @@ def product_velocity(
     return j.select(
         "item_id",
         "current_inventory_qty",
-        F.coalesce(F.col("s7"), ZERO_QTY).cast(SUM_QTY).alias("sold_qty_7d"),
-        F.coalesce(F.col("s30"), ZERO_QTY).cast(SUM_QTY).alias("sold_qty_30d"),
+        F.coalesce(F.col("s7"), _zero_qty()).cast(SUM_QTY).alias("sold_qty_7d"),
+        F.coalesce(F.col("s30"), _zero_qty()).cast(SUM_QTY).alias("sold_qty_30d"),
     ).select(
         "item_id",
         "current_inventory_qty",

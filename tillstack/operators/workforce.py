@@ -18,16 +18,19 @@ from tillstack.functions.columns import clock_hm, dec, md5_key
 from tillstack.operators.staging import IN_CODES, MANUAL_CODES, OUT_CODES
 
 PAIRED_CODES = IN_CODES + OUT_CODES
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _hour_bucket(ts: Column) -> Column:
     """Whole hours since 1970 of a wall-clock timestamp."""
-    return F.floor(F.timestamp_diff("SECOND", EPOCH, ts) / 3600)
+    return F.floor(F.timestamp_diff("SECOND", _epoch(), ts) / 3600)
 
 
 def _bucket_start(bucket: Column) -> Column:
-    return F.timestamp_add("HOUR", bucket, EPOCH)
+    return F.timestamp_add("HOUR", bucket, _epoch())
 
 
 def next_in_order(
