@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: precision 15, about 0.6%,
-# so a 3% bound is about five standard deviations.
-DISTINCT_RSD = 0.008
+# HyperLogLog++ relative standard deviation: precision 14, about 0.8%;
+# small daily counts fall in its linear-counting range, which is nearly exact.
+DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 50000
 

@@ -93,6 +93,21 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# The key each raw table is joined or grouped on first; used to spread a
+# table that arrives as too few input splits across the cluster.
+JOIN_KEYS: dict[str, str] = {
+    "pos_documents": "document_id",
+    "documentlines": "document_id",
+    "receiptlines": "receipt_id",
+    "creditcardstypes": "creditcardtype",
+    "pos_items": "item_id",
+    "itemtypes": "type_id",
+    "inventory": "item_id",
+    "employees": "emplyeenumber",
+    "employeesattendance": "emplyee_id",
+    "fact_attendance_event": "employee_id",
+}
+
 
 def table_path(location: str, table: str) -> str:
     """Path of one table inside a location: ``<location>/<table>.parquet``."""
@@ -162,18 +177,41 @@ def read_jdbc(
     return conform(df, schema) if schema is not None else normalize_names(df)
 
 
+def spread_small_scan(df: DataFrame, key: str, min_partitions: int) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when its scan yields fewer than ``min_partitions`` splits.
+
+    A table stored as one file and one row group is read by a single task,
+    and everything pipelined after the scan stays in that task.  Spreading
+    it on its join key keeps every core busy, and the later join or
+    aggregate on that key reuses the partitioning instead of shuffling
+    again.  A table in many files is left as it is.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions, key)
+
+
 class RawTables:
-    """Lazy access to the ten raw tables of one location, each read once per instance."""
+    """Lazy access to the ten raw tables of one location, each read once per instance.
+
+    Tables read as fewer splits than the session's default parallelism are
+    spread on their join key (see :func:`spread_small_scan`); pass
+    ``spread=False`` to keep the scan as it is.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet", spread: bool = True):
         self.spark = spark
         self.location = location
         self.fmt = fmt
+        self.spread = spread
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._cache:
-            self._cache[table] = read_source(self.spark, self.location, table, self.fmt)
+            df = read_source(self.spark, self.location, table, self.fmt)
+            if self.spread:
+                df = spread_small_scan(df, JOIN_KEYS[table], self.spark.sparkContext.defaultParallelism)
+            self._cache[table] = df
         return self._cache[table]
 
     def __getattr__(self, table: str) -> DataFrame:
