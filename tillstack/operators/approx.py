@@ -1,8 +1,12 @@
 """Approximate statistics: distinct counts and quantiles with bounded error.
 
-Both use Spark's mergeable sketches (HyperLogLog++ and the Greenwald-Khanna
-quantile summary), so each task builds partial sketches and only the sketches
-are shuffled.
+Both use Spark's mergeable sketches, so each task builds partial sketches
+and only the sketches are shuffled.  Distinct counts use the Apache
+DataSketches HLL sketch (``hll_sketch_agg``): it keeps exact hash coupons
+while a group is small and switches to HyperLogLog registers only when it
+grows, so small days are counted exactly and large days within a fraction
+of a percent.  Quantiles use the Greenwald-Khanna summary behind
+``percentile_approx``.
 """
 
 from __future__ import annotations
@@ -10,21 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: precision 14, about 0.8%;
-# small daily counts fall in its linear-counting range, which is nearly exact.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2^16 registers, relative standard error
+# about 0.4% on large groups, so a 3% bound is more than seven standard errors.
+HLL_LG_K = 16
 # Quantile summary accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 50000
 
 
-def approx_daily_tickets(sales_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(column: str, lg_k: int = HLL_LG_K):
+    """Aggregate: estimated number of distinct non-null values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
+
+def approx_daily_tickets(sales_lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct receipts and distinct items per business day."""
     return (
         sales_lines.filter(F.col("receipt_date").isNotNull())
         .groupBy(F.col("receipt_date").alias("sale_date"))
         .agg(
-            F.approx_count_distinct("document_id", rsd).cast("double").alias("approx_tickets"),
-            F.approx_count_distinct("item_id", rsd).cast("double").alias("approx_items"),
+            approx_distinct("document_id", lg_k).alias("approx_tickets"),
+            approx_distinct("item_id", lg_k).alias("approx_items"),
         )
     )
 
