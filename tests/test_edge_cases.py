@@ -189,3 +189,35 @@ def test_stock_status_compares_exact_ratios(spark):
     risky = spark.createDataFrame([(7, D("6.999"), D("30.000"))], "item_id long, current_inventory_qty decimal(28,3), sold_qty_30d decimal(28,3)")
     risky = risky.withColumn("days_of_cover_30d", F.lit(None).cast("double"))
     assert inventory.stock_health(risky).first().stock_status == "stockout_risk"
+
+
+def test_quality_report_combines_rules(spark):
+    child = spark.createDataFrame([(1, 0), (1, 1), (2, 5), (None, None)], "k long, flag int")
+    parent = spark.createDataFrame([(1,)], "k long")
+    rules = [
+        ("child", "k", "not_null"),
+        ("child", "k", "unique"),
+        ("child", "flag", "accepted_values", [0, 1]),
+        ("child", "k", "relationships", "parent", "k"),
+    ]
+    got = {(r.column_name, r.rule): r.failures for r in quality.quality_report({"child": child, "parent": parent}, rules).collect()}
+    assert got == {("k", "not_null"): 1, ("k", "unique"): 1, ("flag", "accepted_values"): 1, ("k", "relationships"): 1}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from tillstack.plans import jobs
+
+    def snapshot():
+        out = {}
+        for name in ("clean_documents", "work_shifts", "hourly_staffing", "clean_attendance"):
+            df = getattr(jobs, name)(spark, sf0001).drop("loaded_at", "source_relation")
+            out[name] = sorted(tuple(str(v) for v in r) for r in df.collect())
+        return out
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
