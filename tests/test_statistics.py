@@ -125,3 +125,27 @@ def test_shift_overlaps_match_brute_force_for_an_imported_roster(spark):
 
 def test_paired_shifts_never_overlap(spark, sf001):
     assert jobs.shift_overlaps(spark, sf001).count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_segmentation_scores_follow_the_cut_points(spark, folder):
+    loc = os.path.join(data_root(), folder)
+    seg = jobs.customer_segmentation(spark, loc).collect()
+    assert seg, "expected card-identified shoppers"
+    assert len({r.card_ending for r in seg}) == len(seg)
+    assert all(len(r.card_ending) == 4 and r.card_ending.isdigit() for r in seg)
+    # Scores must be monotone: a shopper never scores lower than one it beats.
+    for key, score, better in (("recency_days", "r_score", -1), ("receipts", "f_score", 1)):
+        ordered = sorted(seg, key=lambda r: better * r[key])
+        scores = [r[score] for r in ordered]
+        assert scores == sorted(scores)
+    assert {r.segment for r in seg} <= {"champion", "loyal", "at_risk", "new", "lost", "occasional"}
+    # Every card-paid receipt with a business date counts for exactly one shopper.
+    m = Models(spark, loc)
+    paid = (
+        m.clean_payments.filter(~F.col("account_number_moreinfo").eqNullSafe("2"))
+        .filter(F.col("account_number_moreinfo").rlike(r"^X{8,}\d{4}$|^אשראי \d{4}\b"))
+        .select("document_id").distinct()
+    )
+    dated = m.sales_line_items.filter(F.col("receipt_date").isNotNull()).select("document_id").distinct()
+    assert sum(r.receipts for r in seg) == paid.join(dated, "document_id").count()

@@ -20,6 +20,7 @@ from tillstack.operators import (
     inventory,
     quality,
     sales,
+    segmentation,
     staging,
     workforce,
 )
@@ -169,6 +170,12 @@ def demand_forecast(spark: SparkSession, location: str, cutoff: DateLike = None)
     return forecast.demand_forecast(Models(spark, location).daily_product_sales, cutoff)
 
 
+def customer_segmentation(spark: SparkSession, location: str) -> DataFrame:
+    """Card-identified shoppers with recency, frequency and spend scores and a segment."""
+    m = Models(spark, location)
+    return segmentation.customer_segmentation(m.sales_line_items, m.clean_payments)
+
+
 # inventory ---------------------------------------------------------------
 
 def current_stock(spark: SparkSession, location: str) -> DataFrame:
