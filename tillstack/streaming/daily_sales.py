@@ -31,7 +31,7 @@ KINDS = {"header": "pos_documents", "line": "documentlines", "payment": "receipt
 
 
 def _envelope(df: DataFrame, kind: str, key: str) -> DataFrame:
-    """One shape for all three streams: the row sits in the struct column of its kind."""
+    """One shape for the merged streams: the row sits in the struct column of its kind."""
     slots = [
         (F.struct(*df.columns) if k == kind else F.lit(None).cast(RAW_SCHEMAS[t])).alias(k)
         for k, t in KINDS.items()
