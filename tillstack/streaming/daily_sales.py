@@ -5,15 +5,17 @@ to weeks late.  The streams are merged into one micro-batch stream of
 ``(kind, document_id, row)``.  Each micro-batch
 
 1. lands its rows in three landing tables (idempotent per batch id),
-2. finds the business days it can change: the dates of its headers, and the
-   dates of the landed headers of its lines and payments,
-3. recomputes the report rows of those days from everything landed, with
+2. finds the business months it can change: the months of its headers, and
+   the months of the landed headers of its lines and payments,
+3. recomputes the report rows of those months from everything landed, with
    the same operators as the batch report, and
-4. replaces those days in the output table, partitioned by ``sale_date``,
-   with dynamic partition overwrite.
+4. replaces those months in the output table, partitioned by month, with
+   dynamic partition overwrite.
 
 A late receipt therefore updates its own day in place, nothing is counted
 twice on replay, and the stream's checkpoint lets a stopped job resume.
+Months rather than days are the unit of replacement so that a batch commits
+a handful of partitions, not hundreds.
 """
 
 from __future__ import annotations
@@ -43,13 +45,20 @@ def _unwrap(batch: DataFrame, kind: str) -> DataFrame:
     return batch.filter(F.col("kind") == kind).select(f"{kind}.*")
 
 
-def report_for_days(spark: SparkSession, landing: str, days: DataFrame) -> DataFrame:
-    """Daily report rows of the given business days from all landed rows."""
+MONTH = "sale_month"
+
+
+def _month(d):
+    return F.trunc(d, "month")
+
+
+def report_for_months(spark: SparkSession, landing: str, months: DataFrame) -> DataFrame:
+    """Daily report rows of the given business months from all landed rows."""
     headers = landed(spark, f"{landing}/pos_documents", "pos_documents")
     lines = landed(spark, f"{landing}/documentlines", "documentlines")
     pays = landed(spark, f"{landing}/receiptlines", "receiptlines")
     docs = staging.clean_documents(headers)
-    docs = docs.join(days, docs["receipt_date"].eqNullSafe(days["day"]), "left_semi")
+    docs = docs.join(months, _month(docs["receipt_date"]).eqNullSafe(months[MONTH]), "left_semi")
     ids = docs.select("document_id").distinct()
     sli = sales.sales_line_items(
         docs,
@@ -66,22 +75,23 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing:
         land(_unwrap(batch, kind), f"{landing}/{table}", batch_id)
     all_headers = landed(spark, f"{landing}/pos_documents", "pos_documents")
     touched_ids = batch.filter(F.col("kind") != "header").select("document_id").distinct()
-    days = (
+    months = (
         headers.filter(F.col("document_id").isNotNull())
-        .select(F.to_date("recordingdate").alias("day"))
+        .select(_month(F.to_date("recordingdate")).alias(MONTH))
         .unionByName(
             all_headers.filter(F.col("document_id").isNotNull())
             .join(touched_ids, "document_id", "left_semi")
-            .select(F.to_date("recordingdate").alias("day"))
+            .select(_month(F.to_date("recordingdate")).alias(MONTH))
         )
         .distinct()
     )
-    rows = report_for_days(spark, landing, days)
+    rows = report_for_months(spark, landing, months)
     (
-        rows.select(*REPORT_COLUMNS)
+        rows.select(*REPORT_COLUMNS, _month(F.col("sale_date")).alias(MONTH))
+        .repartition(MONTH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sale_date")
+        .partitionBy(MONTH)
         .parquet(output)
     )
     batch.unpersist()
@@ -113,5 +123,8 @@ def start_daily_sales_stream(
 
 def read_daily_sales_output(spark: SparkSession, output: str) -> DataFrame:
     """The streamed report as a table, columns in report order."""
-    schema = "total_sales_amount decimal(28,2), total_units_sold decimal(28,3), ticket_count bigint, avg_ticket_amount double, sale_date date"
+    schema = (
+        "sale_date date, total_sales_amount decimal(28,2), total_units_sold decimal(28,3), "
+        f"ticket_count bigint, avg_ticket_amount double, {MONTH} date"
+    )
     return spark.read.schema(schema).parquet(output).select(*REPORT_COLUMNS)
