@@ -57,9 +57,7 @@ def _copy_tables(
     for table in tables:
         name = table.lower()
         try:
-            path = table_path(target, name)
-            write_table(read(table), path)
-            rows.append((name, "loaded", spark.read.parquet(path).count(), None))
+            rows.append((name, "loaded", write_table(read(table), table_path(target, name)), None))
         except Exception as exc:
             rows.append((name, "failed", None, _error_text(exc)))
     return spark.createDataFrame(rows, LOAD_REPORT)
@@ -161,9 +159,9 @@ def build_models(
     for name in BUILD_ORDER:
         path = f"{target.rstrip('/')}/{name}"
         try:
-            write_table(recipes[name](), path)
+            count = write_table(recipes[name](), path)
             built[name] = spark.read.parquet(path)
-            results.append((name, "ok", built[name].count()))
+            results.append((name, "ok", count))
         except Exception:
             results.append((name, "failed", None))
     return results

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 # UTF-8 with a header line; quotes inside values are doubled, as spreadsheets expect.
@@ -28,12 +29,18 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite").format(fmt)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> int:
+    """Replace the table at ``path`` with ``df``; returns the rows written.
+
+    The count is observed while the rows are written, so the table is not
+    read again to count it.
+    """
+    observed = Observation("rows_written")
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    return int(observed.get["rows"])
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 5000) -> None:
