@@ -12,7 +12,7 @@ largest header ``s__sequence`` already merged.  A merge
 4. advances the mark.
 
 The rewrite uses dynamic partition overwrite, so untouched buckets are never
-read or written.  Merging the same input twice finds nothing above the mark
+read or written, and each bucket is written by one task as one file.  Merging the same input twice finds nothing above the mark
 and changes nothing; a merge stopped before the mark moved is redone whole.
 """
 
@@ -57,9 +57,13 @@ def store_sales_fact(
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Write a full sales fact and its mark, replacing any stored copy."""
-    fact.withColumn(BUCKET, doc_bucket(F.col("document_id"), buckets)).write.mode("overwrite").partitionBy(
-        BUCKET
-    ).parquet(fact_path)
+    (
+        fact.withColumn(BUCKET, doc_bucket(F.col("document_id"), buckets))
+        .repartition(BUCKET)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(fact_path)
+    )
     spark.createDataFrame([(high_water_mark,)], MARK_SCHEMA).write.mode("overwrite").parquet(mark_path(fact_path))
 
 
@@ -98,7 +102,7 @@ def merge_sales_fact(
     columns = [*sales.SALES_FACT_COLUMNS, BUCKET]
     merged = kept.select(*columns).unionByName(fresh.select(*columns))
     work = f"{fact_path.rstrip('/')}_work_{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(work)
+    merged.repartition(BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(work)
     (
         spark.read.parquet(work)
         .select(*columns)
