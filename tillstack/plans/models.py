@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstack.operators import calendar, dimensions, inventory, sales, staging, workforce
 from tillstack.sources.tables import RawTables

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstack.operators import sales, staging
-from tillstack.sources.sinks import _jvm_fs
+from tillstack.sources.sinks import hadoop_fs
 from tillstack.sources.tables import RawTables
 
 BUCKET = "doc_bucket"
@@ -113,6 +113,6 @@ def merge_sales_fact(
     )
     new_mark = headers.agg(F.max("s__sequence")).first()[0]
     spark.createDataFrame([(new_mark,)], MARK_SCHEMA).write.mode("overwrite").parquet(mark_path(fact_path))
-    fs, work_path = _jvm_fs(spark, work)
+    fs, work_path = hadoop_fs(spark, work)
     fs.delete(work_path, True)
     return n_touched

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 
 
-def _jvm_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` of ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -54,7 +55,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] |
 
 def list_tables(spark: SparkSession, location: str, suffix: str = ".parquet") -> list[str]:
     """Names of the tables stored in ``location`` as ``<name><suffix>`` entries."""
-    fs, jpath = _jvm_fs(spark, location)
+    fs, jpath = hadoop_fs(spark, location)
     if not fs.exists(jpath):
         return []
     names = []
@@ -82,7 +83,7 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> int:
         .options(**CSV_OPTIONS)
         .csv(work)
     )
-    fs, work_path = _jvm_fs(spark, work)
+    fs, work_path = hadoop_fs(spark, work)
     parts = [s.getPath() for s in fs.listStatus(work_path) if s.getPath().getName().startswith("part-")]
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")

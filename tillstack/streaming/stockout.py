@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstack.operators import staging
-from tillstack.sources.sinks import _jvm_fs
+from tillstack.sources.sinks import hadoop_fs
 from tillstack.streaming.common import BATCH, land, landed, read_raw_stream
 from tillstack.streaming.daily_sales import _envelope, _unwrap
 
@@ -28,7 +28,7 @@ KINDS = {"header": "pos_documents", "line": "documentlines"}
 
 
 def _alerts(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
-    fs, jpath = _jvm_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     schema = T.StructType([T.StructField("item_id", T.LongType()), T.StructField(BATCH, T.LongType())])
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
