@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import compare, duck
 from tillstack.plans import jobs
-from tillstack.plans import reference_sql as ref
+from tillstack.plans import expected_sql as ref
 
 LINEAGE = {"loaded_at", "source_relation", "run_time"}
 

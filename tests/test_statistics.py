@@ -12,7 +12,7 @@ from tests.oracle import compare, duck
 from tests.rows import day
 from tillstack.operators import approx, forecast, quality, workforce
 from tillstack.plans import jobs
-from tillstack.plans import reference_sql as ref
+from tillstack.plans import expected_sql as ref
 from tillstack.plans.models import Models
 
 FOLDERS = ["sf0.01", "odd"]
