@@ -93,3 +93,15 @@ def test_nightly_run_restarted_ends_like_one_clean_run(spark, sf0001, scratch_di
     stages = {r[0] for r in first}
     assert stages == {"ingest", "build", "test", "export"}
     assert len([r for r in first if r[0] == "test"]) == 16
+
+
+def test_nightly_exports_from_stored_models_equal_exports_from_raw_tables(spark, sf0001, scratch_dir):
+    nightly = os.path.join(scratch_dir, "nightly")
+    direct = os.path.join(scratch_dir, "direct")
+    warehouse.nightly_run(spark, sf0001, nightly, "2024-12-31").collect()
+    warehouse.csv_exports(spark, sf0001, direct, "2024-12-31").collect()
+    for name in warehouse.EXPORT_FILES:
+        a = read_csv(spark, os.path.join(nightly, "exports", name))
+        b = read_csv(spark, os.path.join(direct, name))
+        assert a.columns == b.columns
+        assert _same(a, b), name

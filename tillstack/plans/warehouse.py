@@ -197,17 +197,35 @@ def export_reports(
     folder: str,
     end_date: DateLike = None,
     top_n: int = 20,
+    models_dir: str | None = None,
 ) -> list[tuple[str, str, int | None]]:
-    """Write the four report files; returns ``(file, status, data lines)``."""
+    """Write the four report files; returns ``(file, status, data lines)``.
+
+    With ``models_dir`` (a folder written by :func:`build_models`) the reports
+    start from the stored models instead of recomputing them from the raw
+    tables at ``location``.
+    """
     m = Models(spark, location)
+    if models_dir is not None:
+        names = ("daily_sales_report", "work_shifts", "sales_line_items", "clean_items", "date_dimension", "daily_store_sales")
+        source = {n: (lambda n=n: spark.read.parquet(f"{models_dir.rstrip('/')}/{n}")) for n in names}
+    else:
+        source = {
+            "daily_sales_report": lambda: m.daily_sales_report,
+            "work_shifts": lambda: m.work_shifts,
+            "sales_line_items": lambda: m.sales_line_items,
+            "clean_items": lambda: m.clean_items,
+            "date_dimension": lambda: m.date_dimension_until(end_date),
+            "daily_store_sales": lambda: m.daily_store_sales,
+        }
     reports = {
-        "daily_sales_summary.csv": lambda: m.daily_sales_report,
-        "employee_shift_hours.csv": lambda: workforce.employee_hours_report(m.work_shifts),
+        "daily_sales_summary.csv": lambda: source["daily_sales_report"](),
+        "employee_shift_hours.csv": lambda: workforce.employee_hours_report(source["work_shifts"]()),
         "product_performance.csv": lambda: inventory.product_performance(
-            m.sales_line_items, m.clean_items, m.raw.inventory, top_n
+            source["sales_line_items"](), source["clean_items"](), m.raw.inventory, top_n
         ),
         "calendar_business_insights.csv": lambda: calendar.calendar_insights(
-            m.date_dimension_until(end_date), m.daily_store_sales
+            source["date_dimension"](), source["daily_store_sales"]()
         ),
     }
     out = []
@@ -239,8 +257,8 @@ def nightly_run(
 ) -> DataFrame:
     """Ingest, build, test and export in order, with one status row per item.
 
-    Models, tests and exports read the freshly ingested copy.  Test results
-    are stored with the run.  Every step replaces what it writes, so a run
+    Models and tests read the freshly ingested copy, and the exports start
+    from the models just built.  Test results are stored with the run.  Every step replaces what it writes, so a run
     stopped part way and started again ends like one clean run.
     """
     root = (target or default_target(spark, "nightly")).rstrip("/")
@@ -254,7 +272,7 @@ def nightly_run(
     write_table(tests, tests_dir)
     for r in spark.read.parquet(tests_dir).collect():
         rows.append(("test", f"{r.table_name}.{r.column_name}.{r.rule}", "pass" if r.passed else "fail", r.failures))
-    for file_name, status, count in export_reports(spark, raw_dir, export_dir, end_date):
+    for file_name, status, count in export_reports(spark, raw_dir, export_dir, end_date, models_dir=models_dir):
         rows.append(("export", file_name, status, count))
     return spark.createDataFrame(rows, RUN_REPORT)
 
