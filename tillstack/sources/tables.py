@@ -184,9 +184,15 @@ def spread_small_scan(df: DataFrame, key: str, min_partitions: int) -> DataFrame
     and everything pipelined after the scan stays in that task.  Spreading
     it on its join key keeps every core busy, and the later join or
     aggregate on that key reuses the partitioning instead of shuffling
-    again.  A table in many files is left as it is.
+    again.  A table in many files, or one whose split count cannot be seen,
+    is left as it is.
     """
-    if df.rdd.getNumPartitions() >= min_partitions:
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) cannot see the split count.
+        return df
+    if splits >= min_partitions:
         return df
     return df.repartition(min_partitions, key)
 
