@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.llm import exact_dedup, mixing, packing
+from tillstack.llm import exact_dedup, language, mixing, neighbours, packing, toxicity
+from tillstack.llm.common import in_fold
 
 #: File of the vocabulary that packing uses, in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -35,3 +36,23 @@ def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Every document's place in token sequences of at most 4096."""
     return packing.packed_documents(_table(spark, location, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is toxic, learned from labels outside the held-out fold."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    held_out = in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.learn(docs, _table(spark, location, "labels").filter(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's language, learned from documents outside the held-out fold."""
+    docs, held_out = _table(spark, location, "documents"), in_fold(F.col("doc_id"), 3, 1)
+    model = language.learn(docs.filter(~held_out))
+    return language.predict(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest(_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
