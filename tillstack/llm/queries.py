@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.llm import exact_dedup, language, mixing, neighbours, packing, toxicity
+from tillstack.llm import exact_dedup, language, licenses, mixing, neighbours, packing, toxicity
 from tillstack.llm.common import in_fold
 
 #: File of the vocabulary that packing uses, in the folder that the environment variable TOKENIZER_DIR names.
@@ -56,3 +56,8 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest(_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def license_notices(spark: SparkSession, location: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.license_notices(_table(spark, location, "documents"))
