@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.llm import exact_dedup, language, licenses, mixing, neighbours, packing, toxicity
+from tillstack.llm import exact_dedup, language, licenses, mixing, near_dedup, neighbours, packing, passages, toxicity
 from tillstack.llm.common import in_fold
 
 #: File of the vocabulary that packing uses, in the folder that the environment variable TOKENIZER_DIR names.
@@ -61,3 +61,14 @@ def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
 def license_notices(spark: SparkSession, location: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.license_notices(_table(spark, location, "documents"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share at least 80 per cent of their five-word shingles."""
+    return near_dedup.near_duplicates(_table(spark, location, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occur earlier."""
+    found = passages.without_repeats(_table(spark, location, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
