@@ -28,7 +28,7 @@ from tillstack.llm.common import MIX, WordHashes, byte_strings, mixed, slices, s
 
 PREFIX = 8
 #: Slots of the table that tells repeated prefixes from others; prefixes that share a slot only cost work.
-SLOTS = 1 << 23
+SLOTS = 1 << 26
 NO_ID = 2**63 - 1
 
 
@@ -61,7 +61,7 @@ def _names(words: list[bytes], hashes: WordHashes) -> np.ndarray:
 
 
 def repeated_prefixes(docs: DataFrame, window: int) -> np.ndarray:
-    """For each slot whether a prefix in it has several segments in the corpus."""
+    """A bit for each slot: whether a prefix in it has several segments in the corpus."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -74,7 +74,7 @@ def repeated_prefixes(docs: DataFrame, window: int) -> np.ndarray:
     slots = counts.filter("n > 1").select(F.pmod("prefix", F.lit(SLOTS)).cast("int").alias("slot")).distinct()
     found = np.zeros(SLOTS, bool)
     found[slots.toArrow()["slot"].to_numpy()] = True  # at most one row for each slot
-    return found
+    return np.packbits(found, bitorder="little")
 
 
 def _later_windows(texts: list[bytes], windows: np.ndarray, order: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +107,8 @@ def repeated_windows(docs: DataFrame, window: int = 20, segments_per_task: int =
                 words = text.split()
                 names = _names(words, hashes)
                 first, number, prefix = segments(names, window)
-                kept = wanted[(prefix % np.uint64(SLOTS)).astype(np.int64)]
+                slot = (prefix % np.uint64(SLOTS)).astype(np.int64)
+                kept = (wanted[slot >> 3] >> (slot & 7) & 1).astype(bool)
                 for at, n, key in zip(first[kept].tolist(), number[kept].tolist(), prefix[kept].view(np.int64).tolist(), strict=True):
                     passage = b" ".join(words[at : at + n + window - 1])
                     content = hashlib.blake2b(passage, digest_size=12).digest()
