@@ -98,18 +98,28 @@ def _longs(values) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """For each counter whether it holds far more shingles than chance gives it."""
+def described_sets(docs: DataFrame) -> DataFrame:
+    """A row (doc_id, size, node, sketch) for each document, and rows (counter, n) that count shingles by counter."""
+    names, kinds = ("doc_id", "size", "node", "sketch", "counter", "n"), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = WordHashes(), np.zeros(COUNTERS, np.int64)
         for batch in slices(batches, "text"):
-            found = np.concatenate([shingles(t, hashes) for t in byte_strings(batch["text"])])
-            total += np.bincount((found % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            found = [shingles(t, hashes) for t in byte_strings(batch["text"])]
+            total += np.bincount((np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+            nodes = [fingerprint(x) if len(x) else None for x in found]
+            columns = (batch["doc_id"], [len(x) for x in found], nodes, [short_sketch(x) for x in found], [None] * len(found), [None] * len(found))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
         filled = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], ["counter", "n"])
+        empty = [pa.nulls(len(filled), k) for k in kinds[:4]]
+        yield pa.RecordBatch.from_arrays([*empty, pa.array(filled), pa.array(total[filled])], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, size long, node long, sketch array<long>, counter long, n long")
+
 
-    rows = docs.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+def frequent_shingles(described: DataFrame) -> np.ndarray:
+    """For each counter whether it holds far more shingles than chance gives it."""
+    rows = described.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(COUNTERS, np.int64)  # at most one row for each counter
     counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
     usual = np.median(counts)
@@ -174,16 +184,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     if percent < 80:
         raise ValueError("the blocks are laid out for similarities of at least 80 per cent")
-    frequent = frequent_shingles(docs)
-
-    def describe(doc_ids, found):
-        kept = [len(x) > 0 for x in found]
-        return [
-            doc_ids, pa.array([len(x) for x in found], pa.int64()), pa.array([fingerprint(x) if k else None for x, k in zip(found, kept, strict=True)], pa.int64()),
-            pa.array([short_sketch(x) for x in found], pa.list_(pa.int64())),
-        ]
-
-    described = stored(_sets(docs, describe, "doc_id long, size long, node long, sketch array<long>"))
+    described = stored(described_sets(docs))
+    frequent, described = frequent_shingles(described), described.filter("counter IS NULL")
     sketches = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
 
     def file(_, found):
@@ -199,6 +201,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     links = _similar(tested, docs, sketches, percent)
     labels = components(links)
     # under a block with several components, whatever is not in the hub's is compared with all the others
+    # (blocks that hold the same sets count once)
+    shared = shared.withColumn("key", F.bit_xor(F.xxhash64("node")).over(under)).distinct()
     marked = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     own = F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).over(under)
     marked = stored(marked.withColumn("main", own).withColumn("others", F.max(F.col("component") != F.col("main")).over(under)).filter("others"))
