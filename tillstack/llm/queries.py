@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.llm import exact_dedup, language, licenses, mixing, near_dedup, neighbours, packing, passages, toxicity
+from tillstack.llm import compression, exact_dedup, language, licenses, mixing, near_dedup, neighbours, packing, passages, toxicity
 from tillstack.llm.common import in_fold
 
 #: File of the vocabulary that packing uses, in the folder that the environment variable TOKENIZER_DIR names.
@@ -72,3 +72,9 @@ def without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the passages of 20 words or more that occur earlier."""
     found = passages.without_repeats(_table(spark, location, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of those outside the held-out fold."""
+    docs = _table(spark, location, "documents")
+    return compression.score_texts(docs.select("doc_id", "text", in_fold(F.col("doc_id"), 7, 2).alias("held_out")))
