@@ -121,7 +121,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def count(table: pa.Table) -> pa.Table:
         runs, counts, words = [], [], Counter()
-        for batch in slices(table.to_batches(), "text"):
+        for batch in slices(table.to_batches(), "text", 1_000_000):
             texts, trained = normal(batch), ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
             for known in (True, False):
                 part = [t for t, x in zip(texts, trained, strict=True) if x == known]
@@ -136,7 +136,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         rest = len(words)
         return pa.table({
             "block": pa.array(np.full(len(keys) + rest, table["block"][0].as_py(), np.int64)), "run": pa.concat_arrays([pa.array(keys), pa.nulls(rest, pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(keys), pa.binary()), pa.array(words.keys(), pa.binary())]), "n": pa.array([*total.tolist(), *words.values()], pa.int64()),
+            "word": pa.concat_arrays([pa.nulls(len(keys), pa.binary()), pa.array(words.keys(), pa.binary())]), "n": np.concatenate([total, np.fromiter(words.values(), np.int64, rest)]),
         })
 
     counted = stored(parted.groupBy("block").applyInArrow(count, "block long, run long, word binary, n long"))
@@ -176,11 +176,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
         words = right.filter(pc.invert(is_run))
-        counts = dict(zip(words["word"].to_pylist(), words["value"].to_pylist(), strict=True))
-        floor, end = math.log10(train_tokens + distinct + 1), counts[b""]
-        gains = {w: math.log10(c + 1) for w, c in counts.items()}
+        gains = dict(zip(words["word"].to_pylist(), np.log10(words["value"].to_numpy() + 1).tolist(), strict=True))
+        floor = math.log10(train_tokens + distinct + 1)
         out = []
-        for batch in slices(left.to_batches(), "text"):
+        for batch in slices(left.to_batches(), "text", 1_000_000):
             texts = normal(batch)
             found, lengths = byte_runs([b" ".join(t) for t in texts])
             coded = pc.dictionary_encode(pa.array(found))
@@ -189,7 +188,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             gained = [[gains[w] for w in t] for t in texts]
             out.append(pa.table({
                 "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": pa.array([len(t) + 1 for t in texts], pa.int64()),
-                "n_known": pa.array([sum(map(bool, g)) + (end > 0) for g in gained], pa.int64()), "train_tokens": pa.array([train_tokens] * len(texts), pa.int64()),
+                "n_known": pa.array([sum(map(bool, g)) + (gains[b""] > 0) for g in gained], pa.int64()), "train_tokens": pa.array([train_tokens] * len(texts), pa.int64()),
                 "base_score": pa.array([math.fsum(g) + gains[b""] - (len(g) + 1) * floor for g in gained], pa.float64()), "score": pa.array(total),
                 "bits_per_byte": pa.array(-total / math.log10(2) / lengths),
             }))
