@@ -27,6 +27,8 @@ def test_plan_has_no_python_udf_or_nested_loop_join(spark, sf0001, name):
     kwargs = {"name": "Carrier bag"} if name == "stock_lookup" else {}
     plan = _plan(getattr(jobs, name)(spark, sf0001, **kwargs))
     assert not [op for op in FORBIDDEN if op in plan], plan
+    # A scan is shuffled for a join or an aggregate only, however few splits it has.
+    assert "REPARTITION_BY" not in plan, plan
 
 
 def test_sales_scan_reads_only_the_columns_it_needs(spark, sf0001):

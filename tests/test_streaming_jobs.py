@@ -5,6 +5,7 @@ import os
 from tests.rows import punches, sales_tables
 from tillstack.operators import sales, staging, workforce
 from tillstack.streaming.daily_sales import read_daily_sales_output, start_daily_sales_stream
+from tillstack.streaming.stockout import read_alerts, start_stockout_stream
 from tillstack.streaming.shifts import SHIFT_COLUMNS, read_shift_output, start_shift_stream
 
 
@@ -54,3 +55,18 @@ def test_shift_stream_repairs_shifts_when_a_late_punch_arrives(spark, scratch_di
     start_shift_stream(spark, src + "/*", *args).awaitTermination()
     want = workforce.work_shifts(p).select(*SHIFT_COLUMNS)
     assert _rows(read_shift_output(spark, args[1]), SHIFT_COLUMNS) == _rows(want, SHIFT_COLUMNS)
+
+
+def test_stockout_stream_goes_on_after_a_batch_without_alerts(spark, scratch_dir):
+    docs, lines, _, _ = sales_tables(spark)
+    src = {name: os.path.join(scratch_dir, "source", name) for name in ("h", "l")}
+    landing, alerts, checkpoint = (os.path.join(scratch_dir, x) for x in ("landing", "alerts", "checkpoint"))
+    stock = lines.select("item_id").distinct().selectExpr("item_id", "cast(0.001 as decimal(19,4)) as current_inventory_qty")
+    docs.filter("document_id IS NULL").write.parquet(src["h"] + "/0")
+    lines.filter("document_id IS NULL").write.parquet(src["l"] + "/0")
+    start_stockout_stream(spark, stock, src["h"] + "/*", src["l"] + "/*", landing, alerts, checkpoint).awaitTermination()
+    assert read_alerts(spark, alerts).count() == 0
+    docs.write.parquet(src["h"] + "/1")
+    lines.write.parquet(src["l"] + "/1")
+    start_stockout_stream(spark, stock, src["h"] + "/*", src["l"] + "/*", landing, alerts, checkpoint).awaitTermination()
+    assert read_alerts(spark, alerts).count() > 0

@@ -42,6 +42,14 @@ def test_replicate_copies_every_table_found(spark, sf0001, scratch_dir):
     assert all(r.status == "loaded" for r in report)
 
 
+def test_replicate_keeps_names_that_differ_in_case_apart(spark, scratch_dir):
+    src, dst = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
+    spark.range(3).write.parquet(table_path(src, "Orders"))
+    spark.range(5).write.parquet(table_path(src, "orders"))
+    warehouse.replicate_tables(spark, src, dst).collect()
+    assert {t: spark.read.parquet(table_path(dst, t)).count() for t in ("Orders", "orders")} == {"Orders": 3, "orders": 5}
+
+
 def test_build_writes_each_model_and_rerun_is_the_same(spark, sf0001, scratch_dir):
     target = os.path.join(scratch_dir, "models")
     first = {r.model_name: r.row_count for r in warehouse.build_warehouse(spark, sf0001, target, "2024-12-31").collect()}

@@ -44,7 +44,7 @@ def default_target(spark: SparkSession, job: str) -> str:
 
 
 def _error_text(exc: Exception) -> str:
-    return f"{type(exc).__name__}: {exc}"[:2000]
+    return f"{type(exc).__name__}: {exc}"
 
 
 def _copy_tables(
@@ -52,10 +52,11 @@ def _copy_tables(
     tables: Iterable[str],
     read,
     target: str,
+    rename=str,
 ) -> DataFrame:
     rows = []
     for table in tables:
-        name = table.lower()
+        name = rename(table)
         try:
             rows.append((name, "loaded", write_table(read(table), table_path(target, name)), None))
         except Exception as exc:
@@ -79,7 +80,7 @@ def ingest_pos_tables(
     target = target or default_target(spark, "raw")
     skipped = {s.lower() for s in skip}
     tables = [t for t in RAW_TABLES if t.lower() not in skipped]
-    return _copy_tables(spark, tables, lambda t: read_source(spark, source, t, fmt), target)
+    return _copy_tables(spark, tables, lambda t: read_source(spark, source, t, fmt), target, str.lower)
 
 
 def replicate_tables(

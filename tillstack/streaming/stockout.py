@@ -23,16 +23,24 @@ from tillstack.sources.sinks import hadoop_fs
 from tillstack.streaming.common import BATCH, land, landed, read_raw_stream
 from tillstack.streaming.daily_sales import _envelope, _unwrap
 
-ALERT_COLUMNS = ("item_id", "starting_qty", "sold_qty", "remaining_qty", "last_sale_datetime")
+ALERT_SCHEMA = T.StructType([
+    T.StructField("item_id", T.LongType()),
+    T.StructField("starting_qty", T.DecimalType(38, 4)),
+    T.StructField("sold_qty", T.DecimalType(38, 4)),
+    T.StructField("remaining_qty", T.DecimalType(38, 4)),
+    T.StructField("last_sale_datetime", T.TimestampNTZType()),
+    T.StructField(BATCH, T.LongType()),
+])
+ALERT_COLUMNS = tuple(f.name for f in ALERT_SCHEMA if f.name != BATCH)
 KINDS = {"header": "pos_documents", "line": "documentlines"}
 
 
 def _alerts(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
     fs, jpath = hadoop_fs(spark, path)
-    schema = T.StructType([T.StructField("item_id", T.LongType()), T.StructField(BATCH, T.LongType())])
     if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).filter(F.col(BATCH) < before_batch).select("item_id", BATCH)
+        return spark.createDataFrame([], ALERT_SCHEMA).select("item_id", BATCH)
+    # Declared, because a batch without alerts leaves a folder without files.
+    return spark.read.schema(ALERT_SCHEMA).parquet(path).filter(F.col(BATCH) < before_batch).select("item_id", BATCH)
 
 
 def process_batch(
@@ -65,7 +73,7 @@ def process_batch(
     )
     new = remaining.join(_alerts(spark, alerts, batch_id), "item_id", "left_anti")
     (
-        new.select(*ALERT_COLUMNS)
+        new.select(*(F.col(name).cast(ALERT_SCHEMA[name].dataType) for name in ALERT_COLUMNS))
         .withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -103,4 +111,4 @@ def _envelope_pair(spark: SparkSession, headers_dir: str, lines_dir: str, files_
 
 def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """All alerts raised so far, with the batch that raised each."""
-    return spark.read.parquet(alerts).select(*ALERT_COLUMNS, BATCH)
+    return spark.read.schema(ALERT_SCHEMA).parquet(alerts).select(*ALERT_COLUMNS, BATCH)
