@@ -100,9 +100,11 @@ def repeated_windows(docs: DataFrame, window: int = 20, segments_per_task: int =
     wanted = repeated_prefixes(docs, window)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, seen = WordHashes(), set()
         for batch in slices(batches, "text"):
-            rows, seen = [], set()
+            rows = []
+            if len(seen) > 400_000:
+                seen.clear()
             for place, mark, text in zip(batch["place"].to_pylist(), batch["mark"].to_pylist(), byte_strings(batch["text"]), strict=True):
                 words = text.split()
                 names = _names(words, hashes)
@@ -113,7 +115,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, segments_per_task: int =
                     passage = b" ".join(words[at : at + n + window - 1])
                     content = hashlib.blake2b(passage, digest_size=12).digest()
                     rows.append((key, content, place, mark, at, n, None if content in seen else passage))
-                    seen.add(content)  # equal segments of a batch carry their text once
+                    seen.add(content)  # equal segments that follow each other soon carry their text once
             if rows:
                 kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 names = ("prefix", "content", "place", "mark", "start", "windows", "passage")
