@@ -7,27 +7,30 @@ once; a frozen tree then gives each byte its probability after its context.
 
 The corpus decides how large the tree is, so it is never held whole. Texts are dealt to blocks. A block
 lists its distinct runs of context and byte, the tree is weighted in parts that share the last two context
-bytes, and each block gets back the probabilities of its own runs.
+bytes, and each block gets back the probabilities of its own runs. Blocks and tree meet in cells: each holds
+one slice of the hashed runs of every block, packed, so that runs do not travel as single rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstack.llm.common import byte_strings, partitions, slices, stored
+from tillstack.llm.common import WordHashes, byte_strings, mixed, slices, stored
 
 #: Bytes of context; a run of context and byte fits a 64-bit integer.
 DEPTH = 5
 #: Marks both ends of a text; no UTF-8 text holds this byte.
 EDGE = b"\xff"
+#: Tells the keys of words from those of runs: read as signed integers, they are negative.
+WORD = np.uint64(1 << 63)
 
 
 def byte_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +105,26 @@ def log_probabilities(runs: np.ndarray, bottom: list[Level], top: list[Level]) -
     return np.log10(chance).reshape(-1, 8).sum(1)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def text_keys(texts: list[bytes], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of all words and ends of texts, every text's number of them, and the same for its byte runs."""
+    tokens = [[*t.lower().split(), b""] for t in texts]
+    numbers = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(tokens)), np.uint64, int(numbers.sum()))
+    return (words | WORD).view(np.int64), numbers, *byte_runs([b" ".join(t[:-1]) for t in tokens])
+
+
+def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """All numbers of a column of packed arrays."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with the sum of its counts."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(at, n, len(distinct)).astype(np.int64)
+
+
+def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
     """Score whole texts with a model learned from the rows whose `held_out` is false.
 
     `docs` has doc_id, text and held_out. A text counts as its words, A-Z in lower case, joined by one space, and
@@ -111,47 +133,53 @@ def score_texts(docs: DataFrame) -> DataFrame:
     context trees) and bits_per_byte, the code length. Null and empty texts are an end alone. Repeated rows are
     trained on and scored each. Without training rows every decision has probability one half.
 
-    A block of texts is held in memory, so `spark.sql.shuffle.partitions` must suit the corpus, as for any shuffle.
+    A task holds one block of about `block_bytes` of text. Words are counted by 63 bits of their hash.
     """
-    blocks = partitions(docs.sparkSession)
+    blocks = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
     parted = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
 
-    def normal(batch: pa.RecordBatch) -> list[list[bytes]]:
-        return [t.lower().split() for t in byte_strings(batch["text"])]
-
     def count(table: pa.Table) -> pa.Table:
-        runs, counts, words = [], [], Counter()
+        hashes, keys, counts = WordHashes(), [], []
         for batch in slices(table.to_batches(), "text", 1_000_000):
-            texts, trained = normal(batch), ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-            for known in (True, False):
-                part = [t for t, x in zip(texts, trained, strict=True) if x == known]
-                found = pc.value_counts(pa.array(byte_runs([b" ".join(t) for t in part])[0]))
-                runs.append(found.field("values").to_numpy())
-                counts.append(found.field("counts").to_numpy() * known)
-                for text in part:
-                    words.update(text if known else dict.fromkeys(text, 0))
-            words[b""] += int(trained.sum())
-        keys, at = np.unique(np.concatenate(runs), return_inverse=True)
-        total = np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
-        rest = len(words)
+            words, numbers, runs, lengths = text_keys(byte_strings(batch["text"]), hashes)
+            trained = ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
+            for found, each in ((words, numbers), (runs, lengths)):
+                known = np.repeat(trained, each)
+                for part, weight in ((found[known], 1), (found[~known], 0)):
+                    tally = pc.value_counts(pa.array(part))
+                    keys.append(tally.field("values").to_numpy())
+                    counts.append(tally.field("counts").to_numpy() * weight)
+        distinct, n = summed(np.concatenate(keys), np.concatenate(counts))
+        cell = (mixed(distinct.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        order = np.argsort(cell, kind="stable")
+        starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
+        rows = [(distinct[at].tobytes(), n[at].tobytes()) for at in np.split(order, starts[1:])]
         return pa.table({
-            "block": pa.array(np.full(len(keys) + rest, table["block"][0].as_py(), np.int64)), "run": pa.concat_arrays([pa.array(keys), pa.nulls(rest, pa.int64())]),
-            "word": pa.concat_arrays([pa.nulls(len(keys), pa.binary()), pa.array(words.keys(), pa.binary())]), "n": np.concatenate([total, np.fromiter(words.values(), np.int64, rest)]),
+            "block": pa.array([table["block"][0].as_py()] * len(rows), pa.int64()), "cell": cell[order][starts],
+            "keys": pa.array([r[0] for r in rows], pa.binary()), "n": pa.array([r[1] for r in rows], pa.binary()),
         })
 
-    counted = stored(parted.groupBy("block").applyInArrow(count, "block long, run long, word binary, n long"))
-    runs = stored(counted.filter("run IS NOT NULL").groupBy("run").agg(F.sum("n").alias("n")).withColumn("part", F.pmod(F.xxhash64(F.expr("shiftright(run, 8) & 65535")), F.lit(blocks))))
+    counted = stored(parted.groupBy("block").applyInArrow(count, "block long, cell long, keys binary, n binary"))
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, n = summed(unpacked(table["keys"]), unpacked(table["n"]))
+        return pa.table({"cell": np.full(len(keys), table["cell"][0].as_py(), np.int64), "key": keys, "n": n})
+
+    totals = stored(counted.select("cell", "keys", "n").groupBy("cell").applyInArrow(add, "cell long, key long, n long"))
+    words = totals.filter("key < 0")
+    runs = totals.filter("key >= 0").withColumn("part", F.pmod(F.xxhash64(F.expr("shiftright(key, 8) & 65535")), F.lit(blocks)))
+    train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
 
     def subtrees(rows: pd.DataFrame) -> list[Level]:
-        keys, bits = decisions(rows["run"].to_numpy())
+        keys, bits = decisions(rows["key"].to_numpy())
         n = np.repeat(rows["n"].to_numpy(), 8)
         return levels(keys, n * (1 - bits), n * bits, DEPTH, 2)
 
     def summary(rows: pd.DataFrame) -> pd.DataFrame:
-        root = subtrees(rows[rows["n"] > 0])[-1]
+        root = subtrees(rows)[-1]
         return pd.DataFrame({"key": shallower(root.keys, 1), "zeros": root.zeros, "ones": root.ones, "below": root.weighted})
 
-    sums = runs.groupBy("part").applyInPandas(summary, "key long, zeros double, ones double, below double")
+    sums = runs.filter("n > 0").groupBy("part").applyInPandas(summary, "key long, zeros double, ones double, below double")
     # at most 256 times 255 decisions follow a single byte
     above = sums.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()
     top = levels(*(above[c].to_numpy() for c in ("key", "zeros", "ones")), 1, 0, above["below"].to_numpy())
@@ -160,40 +188,43 @@ def score_texts(docs: DataFrame) -> DataFrame:
         found = np.full(len(rows), 8 * math.log10(0.5))
         if len(top[-1].keys):
             bottom = subtrees(rows if (rows["n"] > 0).any() else rows.assign(n=0))
-            found = log_probabilities(rows["run"].to_numpy(), bottom, top)
-        return pd.DataFrame({"run": rows["run"], "value": found})
+            found = log_probabilities(rows["key"].to_numpy(), bottom, top)
+        return pd.DataFrame({"cell": rows["cell"], "key": rows["key"], "value": found})
+
+    weighed = runs.groupBy("part").applyInPandas(weigh, "cell long, key long, value double")
+    model = weighed.unionAll(words.select("cell", "key", F.col("n").cast("double")))
 
-    weighed = runs.groupBy("part").applyInPandas(weigh, "run long, value double")
-    tokens = counted.filter("word IS NOT NULL").select("block", "word", F.sum("n").over(Window.partitionBy("word")).cast("double").alias("value"))
-    whole = counted.filter("word IS NOT NULL AND n > 0").groupBy("word").agg(F.sum("n").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    train_tokens, distinct = int(whole[0]), int(whole[1])
-    own = counted.filter("run IS NOT NULL").select("block", "run").join(weighed, "run").select("block", "run", F.lit(None).cast("binary").alias("word"), "value")
-    model = own.unionAll(tokens.select("block", F.lit(None).cast("long").alias("run"), "word", "value"))
+    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
+        order = np.argsort(right["key"].to_numpy())
+        keys, values = right["key"].to_numpy()[order], right["value"].to_numpy()[order]
+        found = [values[np.searchsorted(keys, np.frombuffer(k, np.int64))].tobytes() for k in left["keys"].to_pylist()]
+        return pa.table({"block": left["block"], "keys": left["keys"], "values": pa.array(found, pa.binary())})
+
+    answers = counted.select("block", "cell", "keys").groupBy("cell").cogroup(model.groupBy("cell")).applyInArrow(answer, "block long, keys binary, values binary")
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        is_run = right["run"].is_valid()
-        values, keys = (right.filter(is_run)[c].to_numpy() for c in ("value", "run"))
+        keys, values = unpacked(right["keys"]), unpacked(right["values"], np.float64)
         order = np.argsort(keys)
         keys, values = keys[order], values[order]
-        words = right.filter(pc.invert(is_run))
-        gains = dict(zip(words["word"].to_pylist(), np.log10(words["value"].to_numpy() + 1).tolist(), strict=True))
+
+        def looked_up(found: np.ndarray) -> np.ndarray:
+            coded = pc.dictionary_encode(pa.array(found))
+            return values[np.searchsorted(keys, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+
         floor = math.log10(train_tokens + distinct + 1)
-        out = []
+        hashes, out = WordHashes(), []
         for batch in slices(left.to_batches(), "text", 1_000_000):
-            texts = normal(batch)
-            found, lengths = byte_runs([b" ".join(t) for t in texts])
-            coded = pc.dictionary_encode(pa.array(found))
-            each = values[np.searchsorted(keys, coded.dictionary.to_numpy())][coded.indices.to_numpy()]
+            words, numbers, runs, lengths = text_keys(byte_strings(batch["text"]), hashes)
+            known, each = looked_up(words), looked_up(runs)
+            first = np.cumsum(numbers) - numbers
             total = np.add.reduceat(each, np.cumsum(lengths) - lengths)
-            gained = [[gains[w] for w in t] for t in texts]
             out.append(pa.table({
-                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": pa.array([len(t) + 1 for t in texts], pa.int64()),
-                "n_known": pa.array([sum(map(bool, g)) + (gains[b""] > 0) for g in gained], pa.int64()), "train_tokens": pa.array([train_tokens] * len(texts), pa.int64()),
-                "base_score": pa.array([math.fsum(g) + gains[b""] - (len(g) + 1) * floor for g in gained], pa.float64()), "score": pa.array(total),
-                "bits_per_byte": pa.array(-total / math.log10(2) / lengths),
+                "doc_id": batch["doc_id"], "held_out": batch["held_out"], "n_tokens": numbers, "n_known": np.add.reduceat((known > 0).astype(np.int64), first),
+                "train_tokens": np.full(len(numbers), train_tokens, np.int64), "base_score": np.add.reduceat(np.log10(known + 1) - floor, first),
+                "score": total, "bits_per_byte": -total / math.log10(2) / lengths,
             }))
         return pa.concat_tables(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    return parted.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(score, schema)
+    return parted.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
