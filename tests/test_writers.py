@@ -103,6 +103,20 @@ def test_nightly_run_restarted_ends_like_one_clean_run(spark, sf0001, scratch_di
     assert len([r for r in first if r[0] == "test"]) == 16
 
 
+def test_nightly_run_fails_what_needs_a_failed_table_and_builds_the_rest(spark, sf0001, scratch_dir):
+    source, target = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "nightly")
+    warehouse.ingest_pos_tables(spark, sf0001, source, skip=["receiptlines"]).collect()
+    warehouse.nightly_run(spark, sf0001, target, "2024-12-31").collect()
+    second = warehouse.nightly_run(spark, source, target, "2024-12-31").collect()
+    failed = {r.object_name for r in second if r.status == "failed" or (r.status == "fail" and r.row_count is None)}
+    assert failed == {
+        "receiptlines", "clean_payments", "sales_line_items", "daily_product_sales", "daily_store_sales", "sales_fact", "daily_sales_report",
+        "receiptlines.receipt_id.not_null", "receiptlines.receipt_id.relationships",
+        "daily_sales_summary.csv", "product_performance.csv", "calendar_business_insights.csv",
+    }
+    assert len(second) == 10 + 15 + 16 + 4
+
+
 def test_nightly_exports_from_stored_models_equal_exports_from_raw_tables(spark, sf0001, scratch_dir):
     nightly = os.path.join(scratch_dir, "nightly")
     direct = os.path.join(scratch_dir, "direct")

@@ -9,6 +9,7 @@ file; only those report rows, never table data, pass through the driver.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from tillstack.plans.models import Models
 from tillstack.sources.sinks import export_csv, list_tables, output_root, write_table
 from tillstack.sources.tables import RAW_TABLES, RawTables, read_source, table_path
 
+log = logging.getLogger(__name__)
+
 DateLike = str | _dt.date | None
 
 LOAD_REPORT = T.StructType([
@@ -119,14 +122,17 @@ def build_models(
     target: str,
     end_date: DateLike = None,
     loaded_at: _dt.datetime | None = None,
+    available: Iterable[str] = RAW_TABLES,
 ) -> list[tuple[str, str, int | None]]:
     """Write the fifteen models in dependency order; returns ``(model, status, rows)``.
 
     Every model is read back from its written table by the models that use
-    it, so each is computed once and later plans start from stored data.
+    it, so each is computed once and later plans start from stored data.  A
+    model fails, and is logged, if it needs a raw table that is not
+    ``available`` or a model that failed in this run; the others are built.
     """
     stamp = F.lit(loaded_at or _dt.datetime.now(_dt.timezone.utc)).cast("timestamp")
-    raw = RawTables(spark, location)
+    raw = RawTables(spark, location, available=available)
     built: dict[str, DataFrame] = {}
 
     def stored(name: str) -> DataFrame:
@@ -164,6 +170,7 @@ def build_models(
             built[name] = spark.read.parquet(path)
             results.append((name, "ok", count))
         except Exception:
+            log.exception("Model %s was not built", name)
             results.append((name, "failed", None))
     return results
 
@@ -199,17 +206,20 @@ def export_reports(
     end_date: DateLike = None,
     top_n: int = 20,
     models_dir: str | None = None,
+    models: Iterable[str] = BUILD_ORDER,
+    available: Iterable[str] = RAW_TABLES,
 ) -> list[tuple[str, str, int | None]]:
     """Write the four report files; returns ``(file, status, data lines)``.
 
     With ``models_dir`` (a folder written by :func:`build_models`) the reports
     start from the stored models instead of recomputing them from the raw
-    tables at ``location``.
+    tables at ``location``.  Only ``models`` and the ``available`` raw tables
+    are read; a report that needs another one fails and is logged.
     """
-    m = Models(spark, location)
+    m = Models(spark, location, raw=RawTables(spark, location, available=available))
     if models_dir is not None:
         names = ("daily_sales_report", "work_shifts", "sales_line_items", "clean_items", "date_dimension", "daily_store_sales")
-        source = {n: (lambda n=n: spark.read.parquet(f"{models_dir.rstrip('/')}/{n}")) for n in names}
+        source = {n: (lambda n=n: spark.read.parquet(f"{models_dir.rstrip('/')}/{n}")) for n in names if n in set(models)}
     else:
         source = {
             "daily_sales_report": lambda: m.daily_sales_report,
@@ -234,6 +244,7 @@ def export_reports(
         try:
             out.append((file_name, "ok", export_csv(reports[file_name](), folder, file_name)))
         except Exception:
+            log.exception("Report %s was not written", file_name)
             out.append((file_name, "failed", None))
     return out
 
@@ -259,21 +270,27 @@ def nightly_run(
     """Ingest, build, test and export in order, with one status row per item.
 
     Models and tests read the freshly ingested copy, and the exports start
-    from the models just built.  Test results are stored with the run.  Every step replaces what it writes, so a run
-    stopped part way and started again ends like one clean run.
+    from the models just built.  Whatever needs a table or model that failed
+    in this run fails too, even if an earlier run left a copy of it.  Test
+    results are stored with the run.  Every step replaces what it writes, so a
+    run stopped part way and started again ends like one clean run.
     """
     root = (target or default_target(spark, "nightly")).rstrip("/")
     raw_dir, models_dir, tests_dir, export_dir = (f"{root}/{p}" for p in ("raw", "models", "tests", "exports"))
     rows: list[tuple[str, str, str, int | None]] = []
-    for r in ingest_pos_tables(spark, location, raw_dir).collect():
+    ingested = ingest_pos_tables(spark, location, raw_dir).collect()
+    loaded = [r.table_name for r in ingested if r.status == "loaded"]
+    for r in ingested:
         rows.append(("ingest", r.table_name, "ok" if r.status == "loaded" else "failed", r.row_count))
-    for name, status, count in build_models(spark, raw_dir, models_dir, end_date):
+    models = build_models(spark, raw_dir, models_dir, end_date, available=loaded)
+    for name, status, count in models:
         rows.append(("build", name, status, count))
-    tests = quality.source_data_tests(RawTables(spark, raw_dir))
+    tests = quality.source_data_tests(RawTables(spark, raw_dir, available=loaded))
     write_table(tests, tests_dir)
     for r in spark.read.parquet(tests_dir).collect():
         rows.append(("test", f"{r.table_name}.{r.column_name}.{r.rule}", "pass" if r.passed else "fail", r.failures))
-    for file_name, status, count in export_reports(spark, raw_dir, export_dir, end_date, models_dir=models_dir):
+    built = [name for name, status, _ in models if status == "ok"]
+    for file_name, status, count in export_reports(spark, raw_dir, export_dir, end_date, models_dir=models_dir, models=built, available=loaded):
         rows.append(("export", file_name, status, count))
     return spark.createDataFrame(rows, RUN_REPORT)
 

@@ -9,6 +9,8 @@ extra columns are ignored and pruned from the scan.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,15 +166,21 @@ def read_jdbc(
 
 
 class RawTables:
-    """Lazy access to the ten raw tables of one location, each read once per instance."""
+    """Lazy access to the ten raw tables of one location, each read once per instance.
+
+    With ``available`` only those tables are read; asking for another one is an error.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet", available: Iterable[str] = RAW_TABLES):
         self.spark = spark
         self.location = location
         self.fmt = fmt
+        self.available = frozenset(available)
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in self.available:
+            raise LookupError(f"raw table {table} is not available")
         if table not in self._cache:
             self._cache[table] = read_source(self.spark, self.location, table, self.fmt)
         return self._cache[table]
