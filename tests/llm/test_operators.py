@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -183,6 +184,23 @@ def test_licence_lines_are_found(spark, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def test_wrapped_and_embedded_licence_notices_are_found(spark):
+    wrapped = {name: textwrap.fill(licenses.NOTICES[name], 40) for name in ("MIT permission", "BSD", "Apache-2.0 header")}
+    # made up for the test
+    texts = [
+        f"MIT License\n\nCopyright (c) 2020 Some Body\n\n{wrapped['MIT permission']}\n\nThe above notice shall be kept.",
+        "/*\r\n * " + wrapped["BSD"].replace("\n", "\r\n * ") + "\r\n */",
+        "A small tool. Released under the MIT License. See LICENSE for details.",
+        f"One file. All rights reserved. All rights reserved. Then\n{wrapped['Apache-2.0 header']} and more.",
+        "the software " * 300 + licenses.NOTICES["GPL-3.0"],
+        "Redistribution of the software and use of source code are not what this text permits.",
+    ]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.license) for r in found) == [
+        (0, 4, "MIT permission"), (1, 1, "BSD"), (2, 0, "MIT"), (3, 0, "All rights reserved"), (3, 0, "All rights reserved"), (3, 1, "Apache-2.0 header"), (4, 0, "GPL-3.0")]
+    assert {r.matched for r in found if r.doc_id in (0, 2)} == {wrapped["MIT permission"], "Released under the MIT License."}
+
+
 def test_context_trees_compress_and_sum_to_one(docs):
     found = compression.score_texts(docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)))).collect()
     assert len(found) == docs.count() and all(r.score < 0 for r in found)

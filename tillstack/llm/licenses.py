@@ -1,15 +1,15 @@
 """Find licence notices in documents by comparing normalised text with templates.
 
 Text and templates are lower-cased and reduced to words; their likeness is the Dice coefficient of
-their word bigrams: twice the number of distinct common ones over all bigrams of both. A coefficient of at least t needs set sizes within a factor of
-t / (2 - t), so a piece of text meets only the templates of fitting size, through an equality join on
-the size. A piece that alike also shares most of the template's bigrams, so it holds both
-words of one of a few; a search for those leaves out most documents first. Everything is built from SQL functions.
+their word bigrams: twice the number of distinct common ones over the number of both. Runs of words anywhere in a text are compared, so a notice may be wrapped over lines or stand
+within other prose. A coefficient of at least t needs a share of t / (2 - t) of the template's bigrams,
+so a text holds both words of one of a few; a search for those leaves out most documents first.
+Everything is built from SQL functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -33,14 +33,20 @@ NOTICES = {
 }
 
 
-def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def tokens(text: Column) -> Column:
+    """Runs of letters and digits, each with the other characters up to the next."""
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
 
 
 def bigrams(found: Column) -> Column:
-    """Pairs of neighbouring words."""
-    return F.filter(F.transform(found, lambda word, k: F.concat_ws(" ", word, F.get(found, k + 1))), lambda pair: pair.contains(" "))
+    """Pairs of neighbouring words of `found` tokens, in lower case."""
+    words = F.transform(found, lambda token: F.lower(F.regexp_extract(token, r"^[\p{L}\p{N}]+", 0)))
+    return named(words, lambda w: F.zip_with(F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b)))
+
+
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def anchors(wanted: list[str], least: float) -> set[str]:
@@ -49,36 +55,58 @@ def anchors(wanted: list[str], least: float) -> set[str]:
     return set(sorted(wanted, key=lambda pair: (-len(pair), pair))[: lacking + 1])
 
 
+def runs(own: Column, wanted: Column, least: float) -> Column:
+    """For each place where a run like `wanted` can begin, the end that makes it most alike.
+
+    Both ends of the best run are bigrams of the template that occur nowhere else in it: without any
+    other end it is as alike or more. So a run ends before its first bigram comes again, and a
+    position of the text lies in no more runs than the template has bigrams.
+    """
+    most = F.floor(F.size(wanted) * (2 - least) / least + 1e-9).cast("int")
+
+    def ends(first: Column, run: Column) -> Column:
+        return named(F.slice(F.array_distinct(run), 1, most), lambda seen: F.array_max(F.transform(F.array_intersect(seen, wanted), lambda pair, k: F.struct(
+            (F.lit(2.0) * (k + 1) / (F.array_position(seen, pair) + F.size(wanted))).alias("similarity"),
+            (k + 1).alias("common"), first.alias("first"), (first + F.array_position(run, pair).cast("int") - 1).alias("last"),
+        ))))
+
+    def from_first(first: Column) -> Column:
+        again = F.array_position(F.slice(own, first + 1, F.size(own)), F.get(own, first - 1)).cast("int")
+        return named(F.slice(own, first, F.when(again > 0, again).otherwise(F.size(own))), lambda run: ends(first, run))
+
+    firsts = F.filter(F.sequence(F.lit(1), F.size(own)), lambda k: F.array_contains(wanted, F.get(own, k - 1)))
+    return F.filter(F.transform(firsts, from_first), lambda run: run["similarity"] >= least)
+
+
 def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
-    """Every line that words one of `notices`, and every whole text of several lines that does.
+    """Every run of words that is at least `least` like one of `notices`, wherever it stands in a text.
 
-    Returns doc_id, line (from 0; null for a whole text), license (the most alike notice, ties to the
-    first in code-point order), similarity (at least `least`) and matched (the text). A notice needs two
-    words or more. Null and empty texts give no row; repeated rows give their own.
+    Returns doc_id, line (where the run begins, from 0), license, similarity and matched (the run as
+    written). Of runs that share words, the one with the most bigrams of its notice stays, then the most
+    alike, then the first notice in code-point order. A notice needs two words or more. Null and empty
+    texts give no row; repeated rows give their own.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select("license", bigrams(words(F.col("notice"))).alias("wanted"))
-    size = F.size("wanted")
-    # the number of templates is a parameter, each with fewer than 2 / least sizes per bigram
-    fitting = F.broadcast(
-        templates.filter(size > 0)
-        .withColumn("n", F.explode(F.sequence(F.ceil(size * least / (2 - least)).cast("int"), F.floor(size * (2 - least) / least).cast("int"))))
-        .groupBy("n").agg(F.collect_list(F.struct("license", "wanted")).alias("templates"))
-    )
-    known = sorted(tuple(pair.split(" ")) for pair in set().union(*(anchors(row["wanted"], least) for row in templates.filter(size > 0).collect())))
-
-    def may_match(text: Column) -> Column:  # exists() names the lower-case text, so it is made once
-        return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, (low.contains(a) & low.contains(b) for a, b in known), F.lit(False)))
-
-    # a document's lines, and the whole text under the null line if it has several
-    lines = F.split("text", r"\r\n|\n|\r")
-    numbered = F.transform(lines, lambda text, k: F.struct(k.alias("line"), text.alias("matched")))
-    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("matched")))
-    pieces = (
-        docs.filter(may_match(F.col("text"))).select("doc_id", F.explode(F.when(F.size(lines) > 1, F.concat(numbered, whole)).otherwise(numbered)).alias("piece"))
-        .select("doc_id", "piece.*").filter(may_match(F.col("matched")))
-    )
-    found = pieces.withColumn("words", words(F.col("matched"))).withColumn("n", F.size("words") - 1).join(fitting, "n").withColumn("own", bigrams(F.col("words")))
-    scored = F.transform("templates", lambda t: F.struct((F.lit(2.0) * F.size(F.array_intersect("own", t["wanted"])) / (F.col("n") + F.size(t["wanted"]))).alias("similarity"), t["license"].alias("license")))
-    best = F.reduce(scored, F.struct(F.lit(0.0).alias("similarity"), F.lit("").alias("license")), lambda a, b: F.when((b["similarity"] > a["similarity"]) | ((b["similarity"] == a["similarity"]) & (b["license"] < a["license"])), b).otherwise(a))
-    return found.withColumn("best", best).filter(F.col("best.similarity") >= least).select("doc_id", "line", "best.license", "best.similarity", "matched")
+    templates = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select("license", bigrams(tokens(F.col("notice"))).alias("wanted")).filter(F.size("wanted") > 0)
+    known = sorted(tuple(pair.split(" ")) for pair in set().union(*(anchors(row["wanted"], least) for row in templates.collect())))
+
+    def may_match(text: Column) -> Column:  # the lower-case text is made once
+        return named(F.lower(text), lambda low: reduce(or_, (low.contains(a) & low.contains(b) for a, b in known), F.lit(False)))
+
+    # one row holds all templates, whose number is a parameter
+    all_templates = F.broadcast(templates.agg(F.collect_list(F.struct("license", "wanted")).alias("templates")))
+    texts = docs.filter(may_match(F.col("text"))).select("doc_id", "text", tokens(F.col("text")).alias("tokens"))
+    texts = texts.withColumn("own", bigrams(F.col("tokens"))).filter(F.size("own") > 0).crossJoin(all_templates)
+
+    fitting = F.filter("templates", lambda t: F.size(F.array_intersect("own", t["wanted"])) >= F.size(t["wanted"]) * least / (2 - least) - 1e-9)
+    found = F.flatten(F.transform(fitting, lambda t: F.transform(runs(F.col("own"), t["wanted"], least), lambda run: F.struct(
+        (-run["common"]).alias("rank"), (-run["similarity"]).alias("unlike"), t["license"].alias("license"), run["first"].alias("first"), run["last"].alias("last")))))
+    # a run of bigrams covers one word more
+    apart = lambda kept, run: F.forall(kept, lambda k: (k["last"] + 1 < run["first"]) | (run["last"] + 1 < k["first"]))
+    none = F.array().cast("array<struct<rank:int,unlike:double,license:string,first:int,last:int>>")
+    kept = F.reduce(F.array_sort(found), none, lambda kept, run: F.when(apart(kept, run), F.array_append(kept, run)).otherwise(kept))
+
+    before = F.concat(F.regexp_extract("text", r"^[^\p{L}\p{N}]*", 0), F.array_join(F.slice("tokens", 1, F.col("run.first") - 1), ""))
+    matched = F.concat(F.array_join(F.slice("tokens", F.col("run.first"), F.col("run.last") - F.col("run.first") + 1), ""), F.regexp_extract(F.get("tokens", F.col("run.last")), r"^\S+", 0))
+    return texts.select("doc_id", "text", "tokens", F.explode(kept).alias("run")).select(
+        "doc_id", (F.size(F.split(before, r"\r\n|\n|\r")) - 1).alias("line"), "run.license", (-F.col("run.unlike")).alias("similarity"), matched.alias("matched"))
