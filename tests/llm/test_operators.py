@@ -201,6 +201,11 @@ def test_wrapped_and_embedded_licence_notices_are_found(spark):
     assert {r.matched for r in found if r.doc_id in (0, 2)} == {wrapped["MIT permission"], "Released under the MIT License."}
 
 
+def test_repeated_word_pairs_count_once_on_both_sides(spark):
+    found = licenses.license_notices(spark.createDataFrame([(1, licenses.NOTICES["MIT permission"])], "doc_id long, text string")).collect()
+    assert [(r.license, r.similarity) for r in found] == [("MIT permission", 1.0)]
+
+
 def test_context_trees_compress_and_sum_to_one(docs):
     found = compression.score_texts(docs.withColumn("held_out", F.coalesce(F.col("doc_id") % 3 == 0, F.lit(False)))).collect()
     assert len(found) == docs.count() and all(r.score < 0 for r in found)

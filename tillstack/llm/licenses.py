@@ -1,7 +1,8 @@
 """Find licence notices in documents by comparing normalised text with templates.
 
 Text and templates are lower-cased and reduced to words; their likeness is the Dice coefficient of
-their word bigrams: twice the number of distinct common ones over the number of both. Runs of words anywhere in a text are compared, so a notice may be wrapped over lines or stand
+their word bigrams: twice the number of common ones over the number of both, each distinct one counted
+once. Runs of words anywhere in a text are compared, so a notice may be wrapped over lines or stand
 within other prose. A coefficient of at least t needs a share of t / (2 - t) of the template's bigrams,
 so a text holds both words of one of a few; a search for those leaves out most documents first.
 Everything is built from SQL functions.
@@ -87,7 +88,7 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, least
     texts give no row; repeated rows give their own.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select("license", bigrams(tokens(F.col("notice"))).alias("wanted")).filter(F.size("wanted") > 0)
+    templates = spark.createDataFrame(sorted(notices.items()), "license string, notice string").select("license", F.array_distinct(bigrams(tokens(F.col("notice")))).alias("wanted")).filter(F.size("wanted") > 0)
     known = sorted(tuple(pair.split(" ")) for pair in set().union(*(anchors(row["wanted"], least) for row in templates.collect())))
 
     def may_match(text: Column) -> Column:  # the lower-case text is made once
