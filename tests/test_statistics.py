@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_root
 from tests.oracle import compare, duck
 from tests.rows import day
-from tillstack.operators import approx, forecast, quality, workforce
+from tillstack.operators import approx, forecast, quality, segmentation, workforce
 from tillstack.plans import jobs
 from tillstack.plans import expected_sql as ref
 from tillstack.plans.models import Models
@@ -131,21 +131,24 @@ def test_paired_shifts_never_overlap(spark, sf001):
 def test_segmentation_scores_follow_the_cut_points(spark, folder):
     loc = os.path.join(data_root(), folder)
     seg = jobs.customer_segmentation(spark, loc).collect()
-    assert seg, "expected card-identified shoppers"
-    assert len({r.card_ending for r in seg}) == len(seg)
-    assert all(len(r.card_ending) == 4 and r.card_ending.isdigit() for r in seg)
+    assert seg, "expected club members"
+    assert len({r.member_id for r in seg}) == len(seg) and all(r.member_id is not None for r in seg)
     # Scores must be monotone: a shopper never scores lower than one it beats.
     for key, score, better in (("recency_days", "r_score", -1), ("receipts", "f_score", 1)):
         ordered = sorted(seg, key=lambda r: better * r[key])
         scores = [r[score] for r in ordered]
         assert scores == sorted(scores)
     assert {r.segment for r in seg} <= {"champion", "loyal", "at_risk", "new", "lost", "occasional"}
-    # Every card-paid receipt with a business date counts for exactly one shopper.
+    # Every member's receipt with a business date counts for exactly one shopper.
     m = Models(spark, loc)
-    paid = (
-        m.clean_payments.filter(~F.col("account_number_moreinfo").eqNullSafe("2"))
-        .filter(F.col("account_number_moreinfo").rlike(r"^X{8,}\d{4}$|^אשראי \d{4}\b"))
-        .select("document_id").distinct()
-    )
+    shown = m.raw.documents_continue.filter(F.col("member_id").isNotNull()).select("document_id").distinct()
     dated = m.sales_line_items.filter(F.col("receipt_date").isNotNull()).select("document_id").distinct()
-    assert sum(r.receipts for r in seg) == paid.join(dated, "document_id").count()
+    assert sum(r.receipts for r in seg) == shown.join(dated, "document_id").count()
+
+
+def test_every_member_is_a_shopper_of_their_own(spark):
+    n = 10_500
+    lines = spark.range(2 * n).select(F.col("id").alias("document_id"), F.lit(day("2024-01-01").date()).alias("receipt_date"), F.lit(5).alias("line_total_inc_vat"))
+    members = lines.select("document_id", F.when(F.col("document_id") < n, F.col("document_id")).alias("member_id"))
+    found = segmentation.customer_segmentation(lines, members.union(members.limit(100)))
+    assert found.agg(F.count("*"), F.sum("receipts"), F.sum("total_spend")).first() == (n, n, 5 * n)

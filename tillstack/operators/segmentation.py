@@ -1,11 +1,8 @@
 """Shopper segmentation by recency, frequency and spend.
 
-Receipts carry no customer id.  The only repeat-shopper signal in the till
-data is the card a receipt was paid with: payment markers hold masked card
-numbers (``XXXXXXXXXXXX1234``) or a credit note with the card's last four
-digits.  The shopper key is those four digits, so different cards with the
-same ending count as one shopper; receipts paid without a card are not
-segmented.
+A shopper is a club member: the member whose card was shown is kept beside each
+receipt.  Receipts without a member are not segmented.  A card that cashiers
+swipe for guests is not marked as such, so it counts as one shopper.
 
 Each shopper gets 1-3 scores for recency, frequency and spend, cut at the
 approximate tertiles of all shoppers (scalar subqueries over a
@@ -18,22 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstack.operators.sales import EXCLUDED_PAYMENT_MARKER
-
-# Masked card number, or a credit note naming the card's last four digits.
-MASKED_CARD = r"^X{8,}(\d{4})$"
-CREDIT_NOTE = "^אשראי (\\d{4})\\b"
-
 SEGMENTS = ("champion", "loyal", "at_risk", "new", "lost", "occasional")
 
 
-def card_ending(marker: Column) -> Column:
-    """The last four card digits named by a payment marker, or null."""
-    masked = F.nullif(F.regexp_extract(marker, MASKED_CARD, 1), F.lit(""))
-    note = F.nullif(F.regexp_extract(F.trim(marker), CREDIT_NOTE, 1), F.lit(""))
-    return F.coalesce(masked, note)
-
-
 def _score(value: Column, cuts: Column, higher_is_better: bool) -> Column:
     low, high = F.element_at(cuts, 1), F.element_at(cuts, 2)
     if higher_is_better:
@@ -41,24 +25,17 @@ def _score(value: Column, cuts: Column, higher_is_better: bool) -> Column:
     return F.when(value <= low, 3).when(value <= high, 2).otherwise(1)
 
 
-def customer_segmentation(
-    sales_lines: DataFrame,
-    payments: DataFrame,
-    excluded: str = EXCLUDED_PAYMENT_MARKER,
-    accuracy: int = 10000,
-) -> DataFrame:
-    """One row per card-identified shopper with RFM scores and a segment.
+def customer_segmentation(sales_lines: DataFrame, receipt_members: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """One row per club member with RFM scores and a segment.
 
-    ``sales_lines`` is the central sales table and ``payments`` the staged
-    payments.  A receipt paid with two cards counts for the smaller ending.
+    ``sales_lines`` is the central sales table and ``receipt_members`` the raw
+    table of each receipt's member, where rows of one receipt are copies.
     Recency is measured from the last business day with sales.
     """
-    cards = (
-        payments.filter(~F.col("account_number_moreinfo").eqNullSafe(excluded))
-        .select("document_id", card_ending(F.col("account_number_moreinfo")).alias("card_ending"))
-        .filter(F.col("card_ending").isNotNull())
+    members = (
+        receipt_members.filter(F.col("member_id").isNotNull())
         .groupBy("document_id")
-        .agg(F.min("card_ending").alias("card_ending"))
+        .agg(F.min("member_id").alias("member_id"))
     )
     receipts = (
         sales_lines.filter(F.col("receipt_date").isNotNull())
@@ -67,8 +44,8 @@ def customer_segmentation(
     )
     as_of = sales_lines.select(F.max("receipt_date")).scalar()
     shoppers = (
-        receipts.join(cards, "document_id")
-        .groupBy("card_ending")
+        receipts.join(members, "document_id")
+        .groupBy("member_id")
         .agg(
             F.count("*").alias("receipts"),
             F.sum("amount").alias("total_spend"),
@@ -96,7 +73,7 @@ def customer_segmentation(
         .otherwise("occasional")
     )
     return scored.select(
-        "card_ending",
+        "member_id",
         "receipts",
         "total_spend",
         "last_purchase_date",

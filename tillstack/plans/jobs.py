@@ -171,9 +171,9 @@ def demand_forecast(spark: SparkSession, location: str, cutoff: DateLike = None)
 
 
 def customer_segmentation(spark: SparkSession, location: str) -> DataFrame:
-    """Card-identified shoppers with recency, frequency and spend scores and a segment."""
+    """Club members with recency, frequency and spend scores and a segment."""
     m = Models(spark, location)
-    return segmentation.customer_segmentation(m.sales_line_items, m.clean_payments)
+    return segmentation.customer_segmentation(m.sales_line_items, m.raw.documents_continue)
 
 
 # inventory ---------------------------------------------------------------

@@ -91,9 +91,15 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("attendancedatetime", T.TimestampNTZType()),
         ("sourcesequence", T.LongType()),
     ),
+    "documents_continue": _schema(
+        ("document_id", T.LongType()),
+        ("store_id", T.LongType()),
+        ("member_id", T.LongType()),
+    ),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The tables that are copied to the warehouse and covered by the table reports.
+RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_SCHEMAS if t != "documents_continue")
 
 
 
@@ -166,12 +172,12 @@ def read_jdbc(
 
 
 class RawTables:
-    """Lazy access to the ten raw tables of one location, each read once per instance.
+    """Lazy access to the raw tables of one location, each read once per instance.
 
     With ``available`` only those tables are read; asking for another one is an error.
     """
 
-    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet", available: Iterable[str] = RAW_TABLES):
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet", available: Iterable[str] = tuple(RAW_SCHEMAS)):
         self.spark = spark
         self.location = location
         self.fmt = fmt
