@@ -184,6 +184,14 @@ def test_licence_lines_are_found(spark, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+def test_every_distinct_text_is_indexed(docs, monkeypatch):
+    indexed, build = [], exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda groups, buckets: indexed.append(groups) or build(groups, buckets))
+    digests = exact_dedup.with_digest(docs)
+    assert exact_dedup.deduplicate(digests).filter("group_size IS NULL").count() == 0
+    assert indexed[0].count() == digests.select("digest").distinct().count()
+
+
 def test_wrapped_and_embedded_licence_notices_are_found(spark):
     wrapped = {name: textwrap.fill(licenses.NOTICES[name], 40) for name in ("MIT permission", "BSD", "Apache-2.0 header")}
     # made up for the test

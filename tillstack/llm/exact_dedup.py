@@ -135,24 +135,16 @@ def deduplicate(rows: DataFrame, digests_per_bucket: int = 100_000, rows_per_tas
     """Group rows with equal digests; the largest doc_id stays.
 
     `rows` has doc_id and digest (see `with_digest`). Adds keep_id (the row that stays), group_size
-    and kept. The index holds the digests that occur more than once; a text outside it is a group of
-    its own. Of repeated rows with the winning doc_id one stays. A null doc_id stays only where its
+    and kept. The index holds every distinct digest, and the lookup tells what is a repeat. Of repeated rows with the winning doc_id one stays. A null doc_id stays only where its
     group has no other id. An empty table stays empty.
     """
     digests = stored(rows.select("doc_id", "digest"))
     groups = stored(
         digests.groupBy("digest").agg(F.coalesce(F.max("doc_id").cast("long"), F.lit(NO_ID)).alias("keep_id"), F.count("*").alias("group_size"))
-        .filter("group_size > 1")
     )
     buckets = max(groups.count() // digests_per_bucket, digests.count() // rows_per_task) + 1
     found = look_up(rows, build_index(groups, buckets), buckets, rows_per_task)
-    alone = F.col("group_size").isNull()
-    return (
-        found.withColumn("keep_id", F.when(alone, F.col("doc_id").cast("long")).otherwise(F.col("keep_id")))
-        .withColumn("group_size", F.coalesce("group_size", F.lit(1).cast("long")))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col("first"))
-        .drop("first")
-    )
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & F.col("first")).drop("first")
 
 
 def new_texts(rows: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
