@@ -2,6 +2,7 @@
 
 import os
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tillstack.plans import jobs, warehouse
@@ -127,3 +128,9 @@ def test_nightly_exports_from_stored_models_equal_exports_from_raw_tables(spark,
         b = read_csv(spark, os.path.join(direct, name))
         assert a.columns == b.columns
         assert _same(a, b), name
+
+
+def test_csv_rows_are_computed_by_several_tasks(spark, scratch_dir):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    export_csv(spark.range(0, 40, 1, 4).select(task("id").alias("task")), scratch_dir, "tasks.csv")
+    assert read_csv(spark, f"{scratch_dir}/tasks.csv").distinct().count() == 4

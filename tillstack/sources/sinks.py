@@ -73,12 +73,13 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> int:
     part file is then copied over ``<folder>/<file_name>`` and the work folder,
     made by this call, is removed.  Returns the number of data lines written.
     Reports are small, so one file (one writing task) is the format users
-    expect; the rows are computed in parallel before that last step.
+    expect; the rows are computed in parallel and shuffled to that task, so
+    the order of a report spread over several partitions is not kept.
     """
     spark = df.sparkSession
     work = f"{folder.rstrip('/')}/_export_{uuid.uuid4().hex}"
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .csv(work)
