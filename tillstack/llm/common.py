@@ -39,6 +39,24 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4_00
         yield batch.slice(start)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Join batches whose rows lie together by `column`, so that each table ends with the last row of a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[column].to_pylist()
+        last = len(keys)
+        while last and keys[last - 1] == keys[-1]:
+            last -= 1
+        if last or (held and held[-1][column][0].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstack.llm import compression, exact_dedup, language, licenses, mixing, near_dedup, neighbours, packing, passages, toxicity
+from tillstack.llm import compression, exact_dedup, language, licenses, mixing, near_dedup, neighbours, packing, passages, simhash, toxicity
 from tillstack.llm.common import in_fold
 
 #: File of the vocabulary that packing uses, in the folder that the environment variable TOKENIZER_DIR names.
@@ -68,6 +68,11 @@ def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, location, "documents"))
 
 
+def near_fingerprints(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose similarity fingerprints differ in at most 4 of 64 bits."""
+    return simhash.near_fingerprints(_table(spark, location, "documents"))
+
+
 def without_repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Every document without the passages of 20 words or more that occur earlier."""
     found = passages.without_repeats(_table(spark, location, "documents"))
