@@ -195,37 +195,45 @@ def _shift_hours(shifts: DataFrame) -> DataFrame:
     )
 
 
+def _shift_days(shifts: DataFrame) -> DataFrame:
+    """One row per shift and calendar day it touches: the part from ``_from`` until before ``_to``."""
+    day = F.explode(F.sequence(F.to_date("shift_start_ts"), F.to_date("shift_end_ts")))
+    midnight, next_midnight = (F.date_add("_day", n).cast("timestamp_ntz") for n in (0, 1))
+    return (
+        shifts.withColumn("_day", day)
+        .withColumns({"_from": F.greatest("shift_start_ts", midnight), "_to": F.least("shift_end_ts", next_midnight)})
+        .filter(F.col("_from") < F.col("_to"))
+    )
+
+
 def employee_productivity(shifts: DataFrame, sales_lines: DataFrame) -> DataFrame:
     """Hours worked and attributed sales per hour, per employee and shift date.
 
     Each receipt is split equally among all shifts with
-    ``start <= receipt_datetime < end``.  Receipts printed at the same instant
-    share the same shifts, so they are summed per instant first; the range
-    join then runs as an equi-join on the hour bucket plus the range filter,
-    never as a nested loop.
+    ``start <= receipt_datetime < end``.  Receipts never meet shifts: within
+    each day, running totals over the moments at which something is sold or a
+    shift starts or ends give the staff on duty and the sum of all shares so
+    far.  A shift's sales are the difference of that sum between its end and
+    its start.  A day has one row per moment, however many receipts and staff.
     """
-    receipts = (
-        sales_lines.filter(F.col("receipt_datetime").isNotNull())
-        .groupBy("document_id", "receipt_datetime")
-        .agg(F.sum("line_total_inc_vat").alias("amount"))
+    sold = sales_lines.filter(F.col("receipt_datetime").isNotNull()).groupBy(F.col("receipt_datetime").alias("_at")).agg(F.sum("line_total_inc_vat").alias("_amount"))
+    parts = _shift_days(shifts.select("employee_id", "shift_date", "shift_start_ts", "shift_end_ts"))
+    moment = lambda at, change: F.struct(F.col(at).alias("_at"), F.lit(change).alias("_change"))
+    ends = parts.select("employee_id", "shift_date", "_day", F.inline(F.array(moment("_from", 1), moment("_to", -1))))
+    changes = ends.groupBy("_day", "_at").agg(F.sum("_change").alias("_change"))
+    moments = (
+        changes.unionByName(sold.withColumn("_day", F.to_date("_at")), allowMissingColumns=True)
+        .groupBy("_day", "_at").agg(F.sum("_change").alias("_change"), F.sum("_amount").alias("_amount"))
     )
-    instants = receipts.groupBy("receipt_datetime").agg(F.sum("amount").alias("amount")).withColumn(
-        "_bucket", _hour_bucket(F.col("receipt_datetime")).cast("bigint")
-    )
-    sh = _shift_hours(shifts.select("employee_id", "shift_date", "start_sequence", "shift_start_ts", "shift_end_ts"))
-    pairs = instants.join(sh, "_bucket").filter(
-        (F.col("shift_start_ts") <= F.col("receipt_datetime")) & (F.col("receipt_datetime") < F.col("shift_end_ts"))
-    )
-    share = F.col("amount").cast("double") / F.count("*").over(Window.partitionBy("receipt_datetime"))
-    attributed = (
-        pairs.select("employee_id", "shift_date", share.alias("share"))
-        .groupBy("employee_id", "shift_date")
-        .agg(F.sum("share").alias("attributed"))
+    so_far = Window.partitionBy("_day").orderBy("_at")
+    share = F.when(F.col("_staff") > 0, F.col("_amount").cast("double") / F.col("_staff"))
+    totals = moments.withColumn("_staff", F.sum("_change").over(so_far)).select(
+        "_day", "_at", F.coalesce(F.sum(share).over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)).alias("_total")
     )
+    attributed = ends.join(totals, ["_day", "_at"]).groupBy("employee_id", "shift_date").agg(F.sum(-F.col("_change") * F.col("_total")).alias("attributed"))
     hours = shifts.groupBy("employee_id", "shift_date").agg(F.sum("shift_duration_hours").alias("hours_worked"))
-    j = hours.join(attributed, ["employee_id", "shift_date"], "left")
     sales = F.coalesce(F.col("attributed"), F.lit(0.0))
-    return j.select(
+    return hours.join(attributed, ["employee_id", "shift_date"], "left").select(
         "employee_id",
         "shift_date",
         "hours_worked",
