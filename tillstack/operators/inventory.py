@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstack.functions.columns import date_literal, dec
 from tillstack.operators.sales import category_names
 from tillstack.operators.staging import QTY, STORE_CARD_ID, STORE_CARDS_GROUP, store_stock_rows
+from tillstack.sources.sinks import write_table
 
 SUM_QTY = dec(28, 3)
 
@@ -132,14 +133,25 @@ def inventory_snapshot(health: DataFrame, snapshot_date: str | _dt.date | Column
     )
 
 
-def write_inventory_snapshot(snapshot: DataFrame, history_path: str) -> None:
-    """Store a snapshot in the history partitioned by date, replacing only its own date."""
-    (
-        snapshot.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(history_path)
-    )
+def _snapshot_path(history_path: str, snapshot_date: str | _dt.date | None) -> str:
+    """Folder of one date's partition; the null date has the name that Spark gives it."""
+    return f"{history_path.rstrip('/')}/snapshot_date={snapshot_date or '__HIVE_DEFAULT_PARTITION__'}"
+
+
+def store_snapshot(health: DataFrame, snapshot_date: str | _dt.date | None, history_path: str) -> int:
+    """Store stock health as the history's partition of one date; returns the rows written.
+
+    The partition itself is replaced, so one without rows leaves its date
+    empty, and the other dates stay as they were.
+    """
+    rows = inventory_snapshot(health, F.lit(snapshot_date).cast("date")).drop("snapshot_date")
+    return write_table(rows, _snapshot_path(history_path, snapshot_date))
+
+
+def read_snapshot(spark: SparkSession, history_path: str, snapshot_date: str | _dt.date | None) -> DataFrame:
+    """One date's stored snapshot."""
+    rows = spark.read.parquet(_snapshot_path(history_path, snapshot_date))
+    return rows.select(F.lit(snapshot_date).cast("date").alias("snapshot_date"), "item_id", "current_inventory_qty", "stock_status")
 
 
 def inventory_listing(enriched: DataFrame) -> DataFrame:

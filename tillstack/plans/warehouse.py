@@ -9,17 +9,19 @@ file; only those report rows, never table data, pass through the driver.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import logging
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstack.operators import calendar, inventory, quality, sales, staging, workforce
+from tillstack.operators import calendar, dimensions, inventory, quality, sales, staging, workforce
 from tillstack.plans.models import Models
 from tillstack.sources.sinks import export_csv, list_tables, output_root, write_table
-from tillstack.sources.tables import RAW_TABLES, RawTables, read_source, table_path
+from tillstack.sources.tables import RAW_TABLES, RawTables, normalize_names, read_source, table_path
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,7 @@ LOAD_REPORT = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 MODEL_REPORT = T.StructType([T.StructField("model_name", T.StringType()), T.StructField("row_count", T.LongType())])
+TESTED_REPORT = T.StructType([*MODEL_REPORT.fields, T.StructField("failures", T.LongType())])
 FILE_REPORT = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_count", T.LongType())])
 RUN_REPORT = T.StructType([
     T.StructField("stage", T.StringType()),
@@ -53,20 +56,26 @@ def _error_text(exc: Exception) -> str:
 def _copy_tables(
     spark: SparkSession,
     tables: Iterable[str],
-    read,
+    read: Callable[[str], DataFrame],
     target: str,
-    rename=str,
+    rename: Callable[[str], str] = str,
 ) -> DataFrame:
+    """Copy tables one by one; a table that fails is reported under its source name and the others go on."""
     rows = []
     for table in tables:
-        name = rename(table)
         try:
-            rows.append((name, "loaded", write_table(read(table), table_path(target, name)), None))
+            rows.append((table, "loaded", write_table(read(table), table_path(target, rename(table))), None))
         except Exception as exc:
-            rows.append((name, "failed", None, _error_text(exc)))
+            rows.append((table, "failed", None, _error_text(exc)))
     return spark.createDataFrame(rows, LOAD_REPORT)
 
 
+def _raise_failed(kind: str, rows: Iterable[tuple[str, str, int | None]]) -> None:
+    """Fail a job whose report has no status column once everything else is done."""
+    if failed := [name for name, status, _ in rows if status != "ok"]:
+        raise RuntimeError(f"{kind} not written: {', '.join(failed)}; the log has the reasons")
+
+
 def ingest_pos_tables(
     spark: SparkSession,
     source: str,
@@ -86,6 +95,32 @@ def ingest_pos_tables(
     return _copy_tables(spark, tables, lambda t: read_source(spark, source, t, fmt), target, str.lower)
 
 
+def ingest_discovered_tables(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    skip: Iterable[str] = ("vw_pos_cash_receipts",),
+) -> DataFrame:
+    """Copy every table found at ``source``, known or not, into the warehouse at ``target``.
+
+    No schema is declared: values and types stay as they are, repeated rows
+    too, while table and column names become lower case.  Tables whose names
+    differ only in case would overwrite each other, so all of them fail, as
+    does a table with two such columns.  Names in ``skip`` match in any case.
+    """
+    target = target or default_target(spark, "discovered")
+    skipped = {s.lower() for s in skip}
+    tables = [t for t in list_tables(spark, source) if t.lower() not in skipped]
+    named = Counter(t.lower() for t in tables)
+
+    def read(table: str) -> DataFrame:
+        if named[table.lower()] > 1:
+            raise ValueError(f"{named[table.lower()]} tables share the lower-case name {table.lower()}")
+        return normalize_names(spark.read.parquet(table_path(source, table)))
+
+    return _copy_tables(spark, tables, read, target, str.lower)
+
+
 def replicate_tables(
     spark: SparkSession,
     source: str,
@@ -115,6 +150,24 @@ BUILD_ORDER = (
     "daily_sales_report",
 )
 
+MART_ORDER = (
+    "returns_by_item",
+    "current_stock",
+    "product_velocity",
+    "stock_health",
+    "normalized_punches",
+    "daily_employee_hours",
+    "product_dimension",
+    "employee_dimension",
+    "inventory_snapshot",
+    "shift_fact",
+    "product_velocity_report",
+    "inventory_risk_report",
+    "employee_productivity",
+    "sales_line_quarantine",
+)
+LISTINGS = ("inventory_listing", "items_passthrough", "attendance_detail")
+
 
 def build_models(
     spark: SparkSession,
@@ -123,8 +176,9 @@ def build_models(
     end_date: DateLike = None,
     loaded_at: _dt.datetime | None = None,
     available: Iterable[str] = RAW_TABLES,
+    names: Iterable[str] = BUILD_ORDER,
 ) -> list[tuple[str, str, int | None]]:
-    """Write the fifteen models in dependency order; returns ``(model, status, rows)``.
+    """Write the models ``names`` in this order; returns ``(model, status, rows)``.
 
     Every model is read back from its written table by the models that use
     it, so each is computed once and later plans start from stored data.  A
@@ -161,12 +215,35 @@ def build_models(
         "date_dimension": lambda: calendar.date_dimension(raw.pos_documents, end_date=end_date),
         "sales_fact": lambda: sales.sales_fact(stored("sales_line_items")),
         "daily_sales_report": lambda: sales.daily_sales_report(stored("daily_store_sales")),
+        "returns_by_item": lambda: sales.returns_by_item(stored("sales_line_items")),
+        "current_stock": lambda: inventory.current_stock(raw.inventory),
+        "product_velocity": lambda: inventory.product_velocity(stored("current_stock"), stored("daily_product_sales")),
+        "stock_health": lambda: inventory.stock_health(stored("product_velocity")),
+        "normalized_punches": lambda: workforce.normalized_punches(stored("clean_attendance")),
+        "daily_employee_hours": lambda: workforce.daily_employee_hours(stored("work_shifts")),
+        "product_dimension": lambda: dimensions.product_dimension(stored("clean_items"), stored("clean_item_types")),
+        "employee_dimension": lambda: dimensions.employee_dimension(stored("clean_employees"), stored("clean_attendance")),
+        "inventory_snapshot": lambda: stored("stock_health"),
+        "shift_fact": lambda: workforce.shift_fact(stored("work_shifts")),
+        "product_velocity_report": lambda: inventory.product_velocity_report(stored("product_velocity")),
+        "inventory_risk_report": lambda: inventory.inventory_risk_report(stored("stock_health")),
+        "employee_productivity": lambda: workforce.employee_productivity(stored("work_shifts"), stored("sales_line_items")),
+        "sales_line_quarantine": lambda: sales.sales_line_quarantine(
+            raw.documentlines, stored("clean_documents"), sales.payment_context(stored("clean_payments"))
+        ),
+        "inventory_listing": lambda: inventory.inventory_listing(stored("enrich_inventory")),
+        "items_passthrough": lambda: staging.items_passthrough(raw.pos_items, stamp),
+        "attendance_detail": lambda: staging.attendance_detail(stored("clean_attendance")),
     }
+
+    def snapshot(health: DataFrame, path: str) -> int:
+        return inventory.store_snapshot(health, stored("daily_product_sales").agg(F.max("sale_date")).first()[0], path)
+
     results = []
-    for name in BUILD_ORDER:
+    for name in names:
         path = f"{target.rstrip('/')}/{name}"
         try:
-            count = write_table(recipes[name](), path)
+            count = (snapshot if name == "inventory_snapshot" else write_table)(recipes[name](), path)
             built[name] = spark.read.parquet(path)
             results.append((name, "ok", count))
         except Exception:
@@ -184,11 +261,45 @@ def build_warehouse(
     """The nightly model build: fifteen staged, intermediate and mart tables.
 
     ``end_date`` closes the calendar (default today).  Returns one row per
-    model with the rows written.
+    model with the rows written.  If a model cannot be built, the others are,
+    and then the job fails.
     """
-    target = target or default_target(spark, "models")
-    rows = [(name, count) for name, _, count in build_models(spark, location, target, end_date)]
-    return spark.createDataFrame(rows, MODEL_REPORT)
+    built = build_models(spark, location, target or default_target(spark, "models"), end_date)
+    _raise_failed("models", built)
+    return spark.createDataFrame([(name, count) for name, _, count in built], MODEL_REPORT)
+
+
+def stored_model_tests(spark: SparkSession, target: str, names: Iterable[str]) -> DataFrame:
+    """The declared tests of the models ``names``, run on their tables in ``target``.
+
+    One row per rule: ``(model_name, column_name, rule, failures)``.  Row-level
+    rules on one table share a scan of the columns they name.
+    """
+    declared = {name: rules for name, *rules in MODEL_RULES}
+    stored = {name: spark.read.parquet(f"{target.rstrip('/')}/{name}") for name in names if name in declared}
+    return functools.reduce(DataFrame.unionByName, (quality.model_tests(name, df, *declared[name]) for name, df in stored.items()))
+
+
+def build_and_test_models(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    end_date: DateLike = None,
+) -> DataFrame:
+    """Build every declared model and the quarantine as stored tables, then test what was stored.
+
+    Returns the rows stored and the failures of all its tests per model;
+    ``failures`` is null for a table without tests.  The inventory snapshot
+    adds to its dated history, every other table is replaced.  If a model
+    cannot be built, the others are built and tested, and then the job fails.
+    """
+    target = target or default_target(spark, "tested_models")
+    built = build_models(spark, location, target, end_date, names=BUILD_ORDER + MART_ORDER)
+    tests = stored_model_tests(spark, target, [name for name, status, _ in built if status == "ok"])
+    failures = dict(tests.groupBy("model_name").agg(F.sum("failures")).collect())
+    log.info("Failed tests by model: %s", {name: n for name, n in failures.items() if n})
+    _raise_failed("models", built)
+    return spark.createDataFrame([(name, count, failures.get(name)) for name, _, count in built], TESTED_REPORT)
 
 
 EXPORT_FILES = (
@@ -255,10 +366,13 @@ def csv_exports(
     target: str | None = None,
     end_date: DateLike = None,
 ) -> DataFrame:
-    """Write the four nightly report files as UTF-8 CSV with a header, replacing earlier files."""
-    folder = target or default_target(spark, "exports")
-    rows = [(f, n) for f, _, n in export_reports(spark, location, folder, end_date)]
-    return spark.createDataFrame(rows, FILE_REPORT)
+    """Write the four nightly report files as UTF-8 CSV with a header, replacing earlier files.
+
+    If a report cannot be written, the others are, and then the job fails.
+    """
+    written = export_reports(spark, location, target or default_target(spark, "exports"), end_date)
+    _raise_failed("reports", written)
+    return spark.createDataFrame([(name, lines) for name, _, lines in written], FILE_REPORT)
 
 
 def nightly_run(
@@ -302,23 +416,16 @@ def inventory_snapshot(
     as_of: DateLike = None,
     history_path: str | None = None,
 ) -> DataFrame:
-    """Store today's stock health in the dated history and return the snapshot rows.
+    """Store today's stock health in the dated history and return the snapshot as stored.
 
     ``snapshot_date`` defaults to ``as_of``, which defaults to the last sale
-    date.  The history is partitioned by ``snapshot_date`` and written with
-    dynamic partition overwrite, so a rerun replaces only its own date.
+    date.  A rerun replaces only its own date, also when it has no rows.
     """
     m = Models(spark, location)
-    health = inventory.stock_health(m.product_velocity_as_of(as_of))
-    if snapshot_date is not None:
-        day = snapshot_date
-    elif as_of is not None:
-        day = as_of
-    else:
-        day = m.daily_product_sales.select(F.max("sale_date")).scalar()
-    snap = inventory.inventory_snapshot(health, day)
-    inventory.write_inventory_snapshot(snap, history_path or default_target(spark, "inventory_snapshot"))
-    return snap
+    history = history_path or default_target(spark, "inventory_snapshot")
+    day = snapshot_date or as_of or m.daily_product_sales.agg(F.max("sale_date")).first()[0]
+    inventory.store_snapshot(inventory.stock_health(m.product_velocity_as_of(as_of)), day, history)
+    return inventory.read_snapshot(spark, history, day)
 
 
 MODEL_RULES: tuple[tuple[str, tuple[str, ...], tuple[str, ...], tuple[tuple[str, tuple], ...]], ...] = (
@@ -357,53 +464,13 @@ MODEL_RULES: tuple[tuple[str, tuple[str, ...], tuple[str, ...], tuple[tuple[str,
 )
 
 
-def model_data_tests(spark: SparkSession, location: str, end_date: DateLike = None) -> DataFrame:
+def model_data_tests(spark: SparkSession, location: str, target: str | None = None, end_date: DateLike = None) -> DataFrame:
     """The fifty-six declared not-null, unique and accepted-value tests on the models.
 
-    One row per rule: ``(model_name, column_name, rule, failures, passed)``.
-    Row-level rules on one model share a single scan of it.
+    The models are built first and the tests run on what was stored.  One row
+    per rule: ``(model_name, column_name, rule, failures, passed)``.
     """
-    m = Models(spark, location)
-    velocity = m.product_velocity
-    health = m.stock_health
-    shifts = m.work_shifts
-    frames = {
-        "inventory_listing": lambda: inventory.inventory_listing(m.enrich_inventory),
-        "items_passthrough": lambda: staging.items_passthrough(m.raw.pos_items),
-        "attendance_detail": lambda: staging.attendance_detail(m.clean_attendance),
-        "clean_documents": lambda: m.clean_documents,
-        "clean_document_lines": lambda: m.clean_document_lines,
-        "clean_payments": lambda: m.clean_payments,
-        "clean_items": lambda: m.clean_items,
-        "enrich_inventory": lambda: m.enrich_inventory,
-        "clean_attendance": lambda: m.clean_attendance,
-        "clean_employees": lambda: m.clean_employees,
-        "clean_item_types": lambda: m.clean_item_types,
-        "sales_line_items": lambda: m.sales_line_items,
-        "daily_product_sales": lambda: m.daily_product_sales,
-        "daily_store_sales": lambda: m.daily_store_sales,
-        "returns_by_item": lambda: sales.returns_by_item(m.sales_line_items),
-        "current_stock": lambda: m.current_stock,
-        "stock_health": lambda: health,
-        "product_velocity": lambda: velocity,
-        "normalized_punches": lambda: m.normalized_punches,
-        "work_shifts": lambda: shifts,
-        "daily_employee_hours": lambda: m.daily_employee_hours,
-        "date_dimension": lambda: m.date_dimension_until(end_date),
-        "product_dimension": lambda: m.product_dimension,
-        "employee_dimension": lambda: m.employee_dimension,
-        "sales_fact": lambda: m.sales_fact,
-        "inventory_snapshot": lambda: inventory.inventory_snapshot(
-            health, m.daily_product_sales.select(F.max("sale_date")).scalar()
-        ),
-        "shift_fact": lambda: workforce.shift_fact(shifts),
-        "daily_sales_report": lambda: m.daily_sales_report,
-        "product_velocity_report": lambda: inventory.product_velocity_report(velocity),
-        "inventory_risk_report": lambda: inventory.inventory_risk_report(health),
-        "employee_productivity": lambda: workforce.employee_productivity(shifts, m.sales_line_items),
-    }
-    parts = [quality.model_tests(name, frames[name](), nn, uq, acc) for name, nn, uq, acc in MODEL_RULES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return quality.with_passed(out)
+    target = target or default_target(spark, "model_tests")
+    names = [n for n in BUILD_ORDER + MART_ORDER + LISTINGS if n in {rule[0] for rule in MODEL_RULES}]
+    _raise_failed("models", build_models(spark, location, target, end_date, names=names))
+    return quality.with_passed(stored_model_tests(spark, target, names))

@@ -78,8 +78,10 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> int:
     """
     spark = df.sparkSession
     work = f"{folder.rstrip('/')}/_export_{uuid.uuid4().hex}"
+    observed = Observation("lines_written")
     (
-        df.repartition(1)
+        df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        .repartition(1)
         .write.mode("errorifexists")
         .options(**CSV_OPTIONS)
         .csv(work)
@@ -96,7 +98,7 @@ def export_csv(df: DataFrame, folder: str, file_name: str) -> int:
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
         out.close()
     fs.delete(work_path, True)
-    return read_csv(spark, target.toString()).count()
+    return int(observed.get["rows"])
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
