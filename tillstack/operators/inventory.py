@@ -47,6 +47,12 @@ def current_stock(
     return agg.withColumn("inventory_gap_qty", gap)
 
 
+def opening_stock(inventory: DataFrame, card_id: int = STORE_CARD_ID, cards_group: int = STORE_CARDS_GROUP) -> DataFrame:
+    """Stock per item on the store's stock card before the first sale, as ``starting_qty``."""
+    rows = store_stock_rows(inventory, card_id, cards_group)
+    return rows.groupBy("item_id").agg(F.sum(F.col("openinginventory").cast(QTY)).alias("starting_qty"))
+
+
 def _as_of_column(daily_product: DataFrame, as_of: str | _dt.date | None) -> Column:
     if as_of is not None:
         return date_literal(as_of)

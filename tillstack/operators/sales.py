@@ -20,6 +20,11 @@ SUM_MONEY = dec(28, 2)
 SUM_QTY = dec(28, 3)
 
 
+def valid_payments(payments: DataFrame, excluded: str = EXCLUDED_PAYMENT_MARKER) -> DataFrame:
+    """Staged payment rows that count: all but those marked exactly ``excluded``."""
+    return payments.filter(~F.col("account_number_moreinfo").eqNullSafe(excluded))
+
+
 def payment_context(payments: DataFrame, excluded: str = EXCLUDED_PAYMENT_MARKER) -> DataFrame:
     """One payment summary per receipt from its valid payment rows.
 
@@ -28,8 +33,7 @@ def payment_context(payments: DataFrame, excluded: str = EXCLUDED_PAYMENT_MARKER
     card type are taken independently, so cash plus credit reads as type 1
     with the credit flag set.
     """
-    valid = payments.filter(~F.col("account_number_moreinfo").eqNullSafe(excluded))
-    return valid.groupBy("document_id").agg(
+    return valid_payments(payments, excluded).groupBy("document_id").agg(
         F.min("payment_type").alias("payment_type"),
         F.max("is_credit").alias("is_credit"),
         F.min("credit_card_type").alias("credit_card_type"),

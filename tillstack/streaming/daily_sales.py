@@ -1,100 +1,54 @@
 """Daily sales report kept current while headers, lines and payments stream in.
 
 The three raw tables arrive as append-only file streams, in any order and up
-to weeks late.  The streams are merged into one micro-batch stream of
-``(kind, document_id, row)``.  Each micro-batch
-
-1. lands its rows in three landing tables (idempotent per batch id),
-2. finds the business months it can change: the months of its headers, and
-   the months of the landed headers of its lines and payments,
-3. recomputes the report rows of those months from everything landed, with
-   the same operators as the batch report, and
-4. replaces those months in the output table, partitioned by month, with
-   dynamic partition overwrite.
-
-A late receipt therefore updates its own day in place, nothing is counted
-twice on replay, and the stream's checkpoint lets a stopped job resume.
-Months rather than days are the unit of replacement so that a batch commits
-a handful of partitions, not hundreds.
+to weeks late.  Stream joins hold each row until its receipt is complete, so
+every line is counted once, in the batch in which the last of its line,
+header and first valid payment arrives.  A batch therefore reads its own files
+and looks up its own receipts, however long the history is.
+
+Tickets are counted by one further line per receipt, which meets one header per
+receipt and day.
+
+Each micro-batch adds its sums to the day rows, a small running table.  Run
+again after a stop, it finds the same rows to add to, so nothing is counted
+twice, and the checkpoint makes sure that nothing is lost.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstack.operators import sales, staging
-from tillstack.sources.tables import RAW_SCHEMAS
-from tillstack.streaming.common import land, landed, read_raw_stream
-
-REPORT_COLUMNS = ("sale_date", "total_sales_amount", "total_units_sold", "ticket_count", "avg_ticket_amount")
-KINDS = {"header": "pos_documents", "line": "documentlines", "payment": "receiptlines"}
-
-
-def _envelope(df: DataFrame, kind: str, key: str) -> DataFrame:
-    """One shape for the merged streams: the row sits in the struct column of its kind."""
-    slots = [
-        (F.struct(*df.columns) if k == kind else F.lit(None).cast(RAW_SCHEMAS[t])).alias(k)
-        for k, t in KINDS.items()
-    ]
-    return df.select(F.lit(kind).alias("kind"), F.col(key).alias("document_id"), *slots)
-
-
-def _unwrap(batch: DataFrame, kind: str) -> DataFrame:
-    return batch.filter(F.col("kind") == kind).select(f"{kind}.*")
+from tillstack.streaming.common import read_raw_stream, running_before, running_now, store_running
 
+DAYS = "sale_date date, total_sales_amount decimal(28,2), total_units_sold decimal(28,3), ticket_count bigint"
+SUMS = ("total_sales_amount", "total_units_sold", "ticket_count")
 
-MONTH = "sale_month"
 
+def daily_changes(headers: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """What each newly completed line and ticket adds to its day; works on streams and on tables."""
+    headers = staging.clean_documents(headers).select("document_id", F.col("receipt_date").alias("sale_date"))
+    lines = staging.clean_document_lines(lines).select(
+        "document_id", F.col("line_total_inc_vat").alias("total_sales_amount"), F.col("quantity").alias("total_units_sold")
+    )
+    paid = sales.valid_payments(staging.clean_payments(payments)).select("document_id").dropDuplicates()
+    ticket = F.lit(1).cast("bigint").alias("ticket_count")
+    tickets = lines.select("document_id").dropDuplicates().select("document_id", ticket)
+    # all lines meet all header rows, and one line of each receipt one header of each of its days
+    lines = lines.unionByName(tickets, allowMissingColumns=True).withColumn("once", F.col("ticket_count").isNotNull())
+    headers = headers.withColumn("once", F.lit(False)).unionByName(headers.dropDuplicates().withColumn("once", F.lit(True)))
+    return lines.join(headers, ["document_id", "once"]).join(paid, "document_id").select("sale_date", *SUMS)
 
-def _month(d):
-    return F.trunc(d, "month")
 
-
-def report_for_months(spark: SparkSession, landing: str, months: DataFrame) -> DataFrame:
-    """Daily report rows of the given business months from all landed rows."""
-    headers = landed(spark, f"{landing}/pos_documents", "pos_documents")
-    lines = landed(spark, f"{landing}/documentlines", "documentlines")
-    pays = landed(spark, f"{landing}/receiptlines", "receiptlines")
-    docs = staging.clean_documents(headers)
-    docs = docs.join(months, _month(docs["receipt_date"]).eqNullSafe(months[MONTH]), "left_semi")
-    ids = docs.select("document_id").distinct()
-    sli = sales.sales_line_items(
-        docs,
-        staging.clean_document_lines(lines).join(ids, "document_id", "left_semi"),
-        sales.payment_context(staging.clean_payments(pays).join(ids, "document_id", "left_semi")),
-    )
-    return sales.daily_sales_report(sales.daily_store_sales(sli))
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str, output: str) -> None:
-    batch = batch.persist()
-    headers = _unwrap(batch, "header")
-    for kind, table in KINDS.items():
-        land(_unwrap(batch, kind), f"{landing}/{table}", batch_id)
-    all_headers = landed(spark, f"{landing}/pos_documents", "pos_documents")
-    touched_ids = batch.filter(F.col("kind") != "header").select("document_id").distinct()
-    months = (
-        headers.filter(F.col("document_id").isNotNull())
-        .select(_month(F.to_date("recordingdate")).alias(MONTH))
-        .unionByName(
-            all_headers.filter(F.col("document_id").isNotNull())
-            .join(touched_ids, "document_id", "left_semi")
-            .select(_month(F.to_date("recordingdate")).alias(MONTH))
-        )
-        .distinct()
-    )
-    rows = report_for_months(spark, landing, months)
-    (
-        rows.select(*REPORT_COLUMNS, _month(F.col("sale_date")).alias(MONTH))
-        .repartition(MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(output)
-    )
-    batch.unpersist()
+def add_batch(spark: SparkSession, changes: DataFrame, batch_id: int, output: str) -> None:
+    """Add a micro-batch to the day rows of the batch before it."""
+    before = running_before(spark, output, DAYS, batch_id)
+    days = before.unionByName(changes).groupBy("sale_date").agg(*(F.sum(c).cast(before.schema[c].dataType).alias(c) for c in SUMS))
+    store_running(days, output, batch_id)
 
 
 def start_daily_sales_stream(
@@ -102,29 +56,20 @@ def start_daily_sales_stream(
     headers_dir: str,
     lines_dir: str,
     payments_dir: str,
-    landing: str,
     output: str,
     checkpoint: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once all present files are processed."""
-    merged = (
-        _envelope(read_raw_stream(spark, headers_dir, "pos_documents", files_per_trigger), "header", "document_id")
-        .unionByName(_envelope(read_raw_stream(spark, lines_dir, "documentlines", files_per_trigger), "line", "document_id"))
-        .unionByName(_envelope(read_raw_stream(spark, payments_dir, "receiptlines", files_per_trigger), "payment", "receipt_id"))
-    )
-    writer = merged.writeStream.foreachBatch(
-        lambda df, bid: process_batch(spark, df, bid, landing, output)
-    ).option("checkpointLocation", checkpoint)
+    read = functools.partial(read_raw_stream, spark, files_per_trigger=files_per_trigger)
+    changes = daily_changes(read(headers_dir, "pos_documents"), read(lines_dir, "documentlines"), read(payments_dir, "receiptlines"))
+    writer = changes.writeStream.foreachBatch(lambda df, batch_id: add_batch(spark, df, batch_id, output))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_daily_sales_output(spark: SparkSession, output: str) -> DataFrame:
-    """The streamed report as a table, columns in report order."""
-    schema = (
-        "sale_date date, total_sales_amount decimal(28,2), total_units_sold decimal(28,3), "
-        f"ticket_count bigint, avg_ticket_amount double, {MONTH} date"
-    )
-    return spark.read.schema(schema).parquet(output).select(*REPORT_COLUMNS)
+    """The streamed report as of the latest batch, columns in report order."""
+    return sales.daily_sales_report(running_now(spark, output, DAYS))

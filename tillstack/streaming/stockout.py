@@ -1,86 +1,50 @@
 """Stock-out alerts raised as sales stream in.
 
-Starting stock per item is the store card's balance (``current_stock``).
-Receipt headers and sold lines arrive as file streams in any order.  Each
-micro-batch lands its rows (idempotent per batch id), recomputes the units
-sold of the items it touched from every landed line whose header has
-arrived, and raises one alert per item the first time its remaining stock
-(starting stock less units sold, returns counted back) reaches zero or less.
-Alerts are stored partitioned by the batch that raised them; a replayed
-batch replaces its own alerts and sees only earlier batches' alerts, so an
-item is alerted once.
+Receipt headers and sold lines arrive as file streams in any order.  A stream
+join holds each line until its receipt's header has arrived, so a batch reads
+its own files only.  Each micro-batch adds its units to a running table with
+one row per item, returns counted back, and raises an alert for an item the
+first time its starting stock less the units sold reaches zero or less.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstack.operators import staging
-from tillstack.sources.sinks import hadoop_fs
-from tillstack.streaming.common import BATCH, land, landed, read_raw_stream
-from tillstack.streaming.daily_sales import _envelope, _unwrap
+from tillstack.streaming.common import BATCH, read_raw_stream, running_before, running_now, store_running
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("item_id", T.LongType()),
-    T.StructField("starting_qty", T.DecimalType(38, 4)),
-    T.StructField("sold_qty", T.DecimalType(38, 4)),
-    T.StructField("remaining_qty", T.DecimalType(38, 4)),
-    T.StructField("last_sale_datetime", T.TimestampNTZType()),
-    T.StructField(BATCH, T.LongType()),
-])
-ALERT_COLUMNS = tuple(f.name for f in ALERT_SCHEMA if f.name != BATCH)
-KINDS = {"header": "pos_documents", "line": "documentlines"}
+ALERT = (
+    "starting_qty decimal(38,4), sold_qty decimal(38,4), remaining_qty decimal(38,4), "
+    f"last_sale_datetime timestamp_ntz, {BATCH} bigint"
+)
+ITEMS = f"item_id bigint, sold_qty decimal(38,3), last_sale_datetime timestamp_ntz, alert struct<{ALERT.replace(' ', ': ').replace(',: ', ', ')}>"
 
 
-def _alerts(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], ALERT_SCHEMA).select("item_id", BATCH)
-    # Declared, because a batch without alerts leaves a folder without files.
-    return spark.read.schema(ALERT_SCHEMA).parquet(path).filter(F.col(BATCH) < before_batch).select("item_id", BATCH)
+def sold_units(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Sold lines with the time of their receipt; each counts once however many copies of its header come."""
+    times = staging.clean_documents(headers).select("document_id", F.col("receipt_datetime").alias("last_sale_datetime")).dropDuplicates(["document_id"])
+    sold = staging.clean_document_lines(lines).select("document_id", "item_id", F.col("quantity").alias("sold_qty"))
+    return sold.join(times, "document_id").drop("document_id")
 
 
-def process_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, stock: DataFrame, landing: str, alerts: str
-) -> None:
-    batch = batch.persist()
-    for kind, table in KINDS.items():
-        land(_unwrap(batch, kind), f"{landing}/{table}", batch_id)
-    headers = staging.clean_documents(landed(spark, f"{landing}/pos_documents", "pos_documents"))
-    lines = staging.clean_document_lines(landed(spark, f"{landing}/documentlines", "documentlines"))
-    touched_docs = batch.select("document_id").filter(F.col("document_id").isNotNull()).distinct()
-    touched_items = lines.join(touched_docs, "document_id", "left_semi").select("item_id").distinct()
-    # A receipt's lines count once however many copies of its header were loaded.
-    header_times = headers.groupBy("document_id").agg(F.max("receipt_datetime").alias("_dt"))
-    sold = (
-        lines.join(touched_items, "item_id", "left_semi")
-        .join(header_times, "document_id")
-        .groupBy("item_id")
-        .agg(
-            F.sum("quantity").alias("sold_qty"),
-            F.max("_dt").alias("last_sale_datetime"),
-        )
-    )
-    remaining = (
-        stock.select("item_id", F.col("current_inventory_qty").alias("starting_qty"))
-        .filter(F.col("starting_qty") > 0)
-        .join(sold, "item_id")
-        .withColumn("remaining_qty", F.col("starting_qty") - F.col("sold_qty"))
-        .filter(F.col("remaining_qty") <= 0)
-    )
-    new = remaining.join(_alerts(spark, alerts, batch_id), "item_id", "left_anti")
-    (
-        new.select(*(F.col(name).cast(ALERT_SCHEMA[name].dataType) for name in ALERT_COLUMNS))
-        .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(alerts)
+def add_batch(spark: SparkSession, sold: DataFrame, batch_id: int, stock: DataFrame, output: str) -> None:
+    """Add a micro-batch to the units sold per item, and alert for items that have just run out."""
+    before = running_before(spark, output, ITEMS, batch_id)
+    items = before.unionByName(sold, allowMissingColumns=True).groupBy("item_id").agg(
+        F.sum("sold_qty").cast("decimal(38,3)").alias("sold_qty"), F.max("last_sale_datetime").alias("last_sale_datetime"),
+        F.first("alert", ignorenulls=True).alias("alert"),
     )
-    batch.unpersist()
+    starting = stock.groupBy("item_id").agg(F.sum("starting_qty").alias("starting_qty"))
+    remaining = F.col("starting_qty") - F.col("sold_qty")
+    alert = F.struct("starting_qty", "sold_qty", remaining, "last_sale_datetime", F.lit(batch_id)).cast(before.schema["alert"].dataType)
+    runs_out = F.when((F.col("starting_qty") > 0) & (remaining <= 0), alert)
+    alerted = items.join(starting, "item_id", "left").select("item_id", "sold_qty", "last_sale_datetime", F.coalesce("alert", runs_out).alias("alert"))
+    store_running(alerted, output, batch_id)
 
 
 def start_stockout_stream(
@@ -88,27 +52,24 @@ def start_stockout_stream(
     stock: DataFrame,
     headers_dir: str,
     lines_dir: str,
-    landing: str,
-    alerts: str,
+    output: str,
     checkpoint: str,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the alert stream over the header and line file streams."""
-    merged = _envelope_pair(spark, headers_dir, lines_dir, files_per_trigger)
-    writer = merged.writeStream.foreachBatch(
-        lambda df, bid: process_batch(spark, df, bid, stock, landing, alerts)
-    ).option("checkpointLocation", checkpoint)
+    """Start the alert stream over the header and line file streams.
+
+    ``stock`` has ``item_id`` and ``starting_qty``, the stock before the first
+    streamed sale.
+    """
+    read = functools.partial(read_raw_stream, spark, files_per_trigger=files_per_trigger)
+    sold = sold_units(read(headers_dir, "pos_documents"), read(lines_dir, "documentlines"))
+    writer = sold.writeStream.foreachBatch(lambda df, batch_id: add_batch(spark, df, batch_id, stock, output))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _envelope_pair(spark: SparkSession, headers_dir: str, lines_dir: str, files_per_trigger: int | None) -> DataFrame:
-    h = _envelope(read_raw_stream(spark, headers_dir, "pos_documents", files_per_trigger), "header", "document_id")
-    ln = _envelope(read_raw_stream(spark, lines_dir, "documentlines", files_per_trigger), "line", "document_id")
-    return h.unionByName(ln)
-
-
-def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
-    """All alerts raised so far, with the batch that raised each."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(alerts).select(*ALERT_COLUMNS, BATCH)
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """All alerts raised so far, one per item, with the batch that raised each."""
+    return running_now(spark, output, ITEMS).filter("alert IS NOT NULL").select("item_id", "alert.*")
