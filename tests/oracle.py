@@ -9,13 +9,13 @@ from decimal import Decimal
 
 import duckdb
 
-from tillstack.sources.tables import RAW_TABLES
+from tillstack.sources.tables import RAW_SCHEMAS
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in RAW_TABLES:
+    for table in RAW_SCHEMAS:
         path = os.path.join(location, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con

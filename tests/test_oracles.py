@@ -71,6 +71,12 @@ CASES = {
     "late_receipts": (jobs.late_receipts, ref.LATE_RECEIPTS_SQL),
     "table_row_counts": (jobs.table_row_counts, ref.TABLE_ROW_COUNTS_SQL),
     "table_preview": (jobs.table_preview, ref.TABLE_PREVIEW_SQL),
+    "customer_segmentation": (jobs.customer_segmentation, ref.CUSTOMER_SEGMENTATION_SQL),
+    "member_retention_cohorts": (jobs.member_retention_cohorts, ref.MEMBER_RETENTION_COHORTS_SQL),
+    "basket_affinity": (jobs.basket_affinity, ref.BASKET_AFFINITY_SQL),
+    "recover_line_items": (jobs.recover_line_items, ref.RECOVER_LINE_ITEMS_SQL),
+    "till_closing": (jobs.till_closing, ref.TILL_CLOSING_SQL),
+    "regional_weekly_summary": (jobs.regional_weekly_summary, ref.REGIONAL_WEEKLY_SUMMARY_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]

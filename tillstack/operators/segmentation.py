@@ -1,85 +1,78 @@
-"""Shopper segmentation by recency, frequency and spend.
+"""Shoppers: club members by how recently and how much they buy.
 
-A shopper is a club member: the member whose card was shown is kept beside each
-receipt.  Receipts without a member are not segmented.  A card that cashiers
-swipe for guests is not marked as such, so it counts as one shopper.
-
-Each shopper gets 1-3 scores for recency, frequency and spend, cut at the
-approximate tertiles of all shoppers (scalar subqueries over a
-``percentile_approx`` summary, so no shopper list reaches the driver), and
-a segment from the recency and frequency scores.
+A shopper is a club member with a dated receipt above zero; returns and voids
+don't count.  The member whose card was shown is kept beside each receipt.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = ("champion", "loyal", "at_risk", "new", "lost", "occasional")
+from tillstack.functions.columns import dec
+from tillstack.operators.branches import first_headers
+
+GUEST_CARD = 2
+LOST_AFTER, AT_RISK_AFTER, NEW_WITHIN = 180, 60, 60
 
 
-def _score(value: Column, cuts: Column, higher_is_better: bool) -> Column:
-    low, high = F.element_at(cuts, 1), F.element_at(cuts, 2)
-    if higher_is_better:
-        return F.when(value >= high, 3).when(value >= low, 2).otherwise(1)
-    return F.when(value <= low, 3).when(value <= high, 2).otherwise(1)
+def shopper_receipts(documents: DataFrame, documents_continue: DataFrame) -> DataFrame:
+    """Receipts that count for a shopper: ``(document_id, member_id, receipt_date, amount)``, one row each."""
+    members = documents_continue.filter(F.col("member_id").isNotNull()).groupBy("document_id").agg(F.min("member_id").alias("member_id"))
+    receipts = first_headers(documents).filter(F.col("receipt_date").isNotNull() & (F.col("total_amount_inc_vat") > 0))
+    return receipts.join(members, "document_id").select("document_id", "member_id", "receipt_date", F.col("total_amount_inc_vat").alias("amount"))
 
 
-def customer_segmentation(sales_lines: DataFrame, receipt_members: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """One row per club member with RFM scores and a segment.
+def customer_segmentation(receipts: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per shopper with the first segment that holds.
 
-    ``sales_lines`` is the central sales table and ``receipt_members`` the raw
-    table of each receipt's member, where rows of one receipt are copies.
-    Recency is measured from the last business day with sales.
+    ``guest_card`` for a branch's card that cashiers swipe for guests; ``lost``
+    and ``at_risk`` for those who last came more than 180 and 60 days before
+    the last receipt of all; ``new`` for those whose first receipt is at most 60
+    days old; ``top`` if fewer than a fifth of the remaining shoppers spend
+    more; else ``regular``.
+
+    The remaining shoppers are ranked within narrow ranges of spend, each
+    starting where the counts of the ranges above it end, so no task sorts all.
     """
-    members = (
-        receipt_members.filter(F.col("member_id").isNotNull())
-        .groupBy("document_id")
-        .agg(F.min("member_id").alias("member_id"))
-    )
-    receipts = (
-        sales_lines.filter(F.col("receipt_date").isNotNull())
-        .groupBy("document_id")
-        .agg(F.max("receipt_date").alias("receipt_date"), F.sum("line_total_inc_vat").alias("amount"))
+    shoppers = receipts.groupBy("member_id").agg(
+        F.max("receipt_date").alias("last_purchase"), F.count("*").alias("receipts"),
+        F.sum("amount").cast(dec(28, 2)).alias("spend"), F.min("receipt_date").alias("_first"),
     )
-    as_of = sales_lines.select(F.max("receipt_date")).scalar()
-    shoppers = (
-        receipts.join(members, "document_id")
-        .groupBy("member_id")
-        .agg(
-            F.count("*").alias("receipts"),
-            F.sum("amount").alias("total_spend"),
-            F.max("receipt_date").alias("last_purchase_date"),
-        )
-        .withColumn("recency_days", F.datediff(as_of, F.col("last_purchase_date")))
+    guests = members.filter(F.col("cardkind") == GUEST_CARD).select("member_id", F.lit(True).alias("_guest")).distinct()
+    as_of = receipts.select(F.max("receipt_date")).scalar()
+    away, known = F.datediff(as_of, F.col("last_purchase")), F.datediff(as_of, F.col("_first"))
+    early = (
+        F.when(F.col("_guest"), "guest_card").when(away > LOST_AFTER, "lost").when(away > AT_RISK_AFTER, "at_risk").when(known <= NEW_WITHIN, "new")
     )
-    tertiles = [1 / 3, 2 / 3]
-    cuts = shoppers.select(
-        F.percentile_approx("recency_days", tertiles, accuracy).alias("r"),
-        F.percentile_approx("receipts", tertiles, accuracy).alias("f"),
-        F.percentile_approx(F.col("total_spend").cast("double"), tertiles, accuracy).alias("m"),
+    # shoppers with a segment are in ranges of their own, whose counts don't matter
+    spread = F.when(F.col("_early").isNotNull(), -1 - F.pmod(F.xxhash64("member_id"), F.lit(1024)))
+    ranged = (
+        shoppers.join(guests, "member_id", "left").withColumn("_early", early)
+        .withColumn("_range", F.coalesce(spread, F.floor(F.log(F.col("spend").cast("double") + 1) * 1000)))
     )
-    r = _score(F.col("recency_days"), cuts.select("r").scalar(), higher_is_better=False)
-    f = _score(F.col("receipts"), cuts.select("f").scalar(), higher_is_better=True)
-    m = _score(F.col("total_spend").cast("double"), cuts.select("m").scalar(), higher_is_better=True)
-    scored = shoppers.select("*", r.alias("r_score"), f.alias("f_score"), m.alias("m_score"))
-    rs, fs = F.col("r_score"), F.col("f_score")
-    segment = (
-        F.when((rs == 3) & (fs == 3), "champion")
-        .when((rs >= 2) & (fs >= 2), "loyal")
-        .when((rs == 1) & (fs >= 2), "at_risk")
-        .when((rs == 3) & (fs == 1), "new")
-        .when((rs == 1) & (fs == 1), "lost")
-        .otherwise("occasional")
+    above = Window.orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.filter(F.col("_range") >= 0).groupBy("_range").agg(F.count("*").alias("_rows"))
+    ranges = ranges.select("_range", F.coalesce(F.sum("_rows").over(above), F.lit(0)).alias("_above"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
+    richer = F.col("_above") + F.rank().over(Window.partitionBy("_range").orderBy(F.desc("spend"))) - 1
+    late = F.when(richer * 5 < F.col("_all"), "top").otherwise("regular")
+    return ranged.join(ranges, "_range", "left").select("member_id", "last_purchase", "receipts", "spend", F.coalesce("_early", late).alias("segment"))
+
+
+def member_retention_cohorts(receipts: DataFrame, members: DataFrame) -> DataFrame:
+    """Per joining month and month since: how many of its members buy, and for how much.
+
+    Guest cards are left out, and so are receipts from before the joining month.
+    """
+    joined = members.filter(F.col("joindate").isNotNull() & ~F.col("cardkind").eqNullSafe(GUEST_CARD)).select("member_id", F.trunc("joindate", "month").alias("_month"))
+    sizes = joined.groupBy("_month").agg(F.count("*").alias("members"))
+    since = F.months_between(F.trunc("receipt_date", "month"), F.col("_month")).cast("int").alias("months_since")
+    monthly = receipts.groupBy("member_id", F.trunc("receipt_date", "month").alias("receipt_date")).agg(F.sum("amount").alias("amount"))
+    active = (
+        monthly.join(joined, "member_id").select("_month", since, "amount").filter("months_since >= 0")
+        .groupBy("_month", "months_since").agg(F.count("*").alias("active_members"), F.sum("amount").cast(dec(28, 2)).alias("sales_amount"))
     )
-    return scored.select(
-        "member_id",
-        "receipts",
-        "total_spend",
-        "last_purchase_date",
-        "recency_days",
-        "r_score",
-        "f_score",
-        "m_score",
-        segment.alias("segment"),
+    return active.join(sizes, "_month").select(
+        F.date_format("_month", "yyyy-MM").alias("cohort"), "months_since", "members", "active_members",
+        (F.col("active_members") / F.col("members")).alias("retention"), "sales_amount",
     )

@@ -615,3 +615,101 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 TABLE_PREVIEW_SQL = "SELECT * FROM pos_items ORDER BY item_id LIMIT 5"
+
+SHOPPER_CTES = """
+, first_headers AS (
+    SELECT document_id, arg_min(receipt_date, source_sequence) AS receipt_date, arg_min(total, source_sequence) AS total
+    FROM (SELECT document_id, source_sequence, {'d': receipt_date} AS receipt_date, {'t': total_amount_inc_vat} AS total FROM clean_documents)
+    GROUP BY document_id
+), headers AS (
+    SELECT document_id, receipt_date.d AS receipt_date, total.t AS total FROM first_headers
+), beside AS (
+    SELECT DISTINCT document_id, store_id, member_id FROM documents_continue
+), shopper_receipts AS (
+    SELECT document_id, member_id, receipt_date, total FROM headers JOIN beside USING (document_id)
+    WHERE member_id IS NOT NULL AND receipt_date IS NOT NULL AND total > 0
+)
+"""
+
+CUSTOMER_SEGMENTATION_SQL = _with(SHOPPER_CTES + """
+, shoppers AS (
+    SELECT member_id, max(receipt_date) AS last_purchase, count(*) AS receipts, sum(total) AS spend, min(receipt_date) AS first_purchase,
+           (SELECT max(receipt_date) FROM shopper_receipts) AS as_of
+    FROM shopper_receipts GROUP BY member_id
+), early AS (
+    SELECT s.*, CASE WHEN m.cardkind = 2 THEN 'guest_card' WHEN as_of - last_purchase > 180 THEN 'lost'
+                     WHEN as_of - last_purchase > 60 THEN 'at_risk' WHEN as_of - first_purchase <= 60 THEN 'new' END AS segment
+    FROM shoppers s LEFT JOIN members m ON m.member_id = s.member_id
+)
+SELECT member_id, last_purchase, receipts, spend, segment FROM early WHERE segment IS NOT NULL
+UNION ALL
+SELECT member_id, last_purchase, receipts, spend,
+       CASE WHEN (rank() OVER (ORDER BY spend DESC) - 1) * 5 < count(*) OVER () THEN 'top' ELSE 'regular' END
+FROM early WHERE segment IS NULL
+""")
+
+MEMBER_RETENTION_COHORTS_SQL = _with(SHOPPER_CTES + """
+, cohort AS (
+    SELECT member_id, date_trunc('month', joindate) AS joined FROM members WHERE joindate IS NOT NULL AND cardkind IS DISTINCT FROM 2
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, CAST(date_diff('month', joined, receipt_date) AS INT) AS months_since,
+       any_value(size) AS members, count(DISTINCT member_id) AS active_members,
+       count(DISTINCT member_id) / any_value(size) AS retention, sum(total) AS sales_amount
+FROM shopper_receipts JOIN cohort USING (member_id) JOIN (SELECT joined, count(*) AS size FROM cohort GROUP BY joined) USING (joined)
+WHERE date_diff('month', joined, receipt_date) >= 0
+GROUP BY 1, 2
+""")
+
+BASKET_AFFINITY_SQL = _with("""
+, bought AS (
+    SELECT DISTINCT document_id, item_id FROM sales_line_items WHERE is_return = 0
+), support AS (
+    SELECT item_id, count(*) AS n, (SELECT count(DISTINCT document_id) FROM bought) AS all_baskets FROM bought GROUP BY item_id
+), pairs AS (
+    SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets
+    FROM bought a JOIN bought b ON a.document_id = b.document_id AND a.item_id < b.item_id GROUP BY 1, 2
+)
+SELECT item_a, item_b, baskets, a.n AS baskets_a, b.n AS baskets_b, baskets / a.n AS confidence_ab, baskets / b.n AS confidence_ba,
+       CAST(baskets AS DOUBLE) * a.all_baskets / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN support a ON a.item_id = item_a JOIN support b ON b.item_id = item_b
+WHERE baskets * 2000 >= a.all_baskets
+""")
+
+RECOVER_LINE_ITEMS_SQL = """
+WITH names AS (
+    SELECT name, count(*) AS n, max(item_id) AS item
+    FROM (SELECT item_id, trim(regexp_replace(lower(itemdesc), '[ \\t\\r\\n]+', ' ', 'g'), ' ') AS name FROM pos_items) WHERE name <> '' GROUP BY name
+)
+SELECT l.*, coalesce(n, 0) AS matches, CASE WHEN n = 1 THEN item END AS recovered_item_id
+FROM documentlines l LEFT JOIN names ON name = trim(regexp_replace(lower(details), '[ \\t\\r\\n]+', ' ', 'g'), ' ')
+WHERE l.item_id IS NULL OR NOT EXISTS (SELECT 1 FROM pos_items i WHERE i.item_id = l.item_id)
+"""
+
+TILL_CLOSING_SQL = _with(SHOPPER_CTES + """
+, receipts AS (
+    SELECT h.document_id, receipt_date, store_id, total, document_id IN (SELECT receipt_id FROM receiptlines_continue WHERE receipt_id IS NOT NULL) AS paid
+    FROM headers h LEFT JOIN beside USING (document_id)
+), entries AS (
+    SELECT receipt_date AS sale_date, store_id, 1 AS receipt, CASE WHEN paid THEN 0 ELSE 1 END AS unpaid, total, NULL AS kind, NULL AS amount FROM receipts
+    UNION ALL
+    SELECT receipt_date, store_id, 0, 0, NULL, coalesce(paymenttype, 0), CAST(amount AS DECIMAL(18,2))
+    FROM receiptlines_continue LEFT JOIN receipts ON document_id = receipt_id
+)
+SELECT sale_date, store_id, CAST(sum(receipt) AS BIGINT) AS receipts, CAST(sum(unpaid) AS BIGINT) AS unpaid_receipts, coalesce(sum(total), 0) AS receipts_total,
+       coalesce(sum(amount) FILTER (kind = 1), 0) AS cash_amount, coalesce(sum(amount) FILTER (kind = 2), 0) AS cheque_amount,
+       coalesce(sum(amount) FILTER (kind = 3), 0) AS credit_amount, coalesce(sum(amount) FILTER (kind = 4), 0) AS voucher_amount,
+       coalesce(sum(amount) FILTER (kind NOT IN (1, 2, 3, 4)), 0) AS other_amount, coalesce(sum(total), 0) - coalesce(sum(amount), 0) AS difference
+FROM entries GROUP BY ALL
+""")
+
+REGIONAL_WEEKLY_SUMMARY_SQL = _with(SHOPPER_CTES + """
+, weekly AS (
+    SELECT CAST(receipt_date - CAST(dayofweek(receipt_date) AS INT) AS DATE) AS week_start_date, store_id,
+           sum(line_total_inc_vat) AS sales_amount, count(DISTINCT s.document_id) AS tickets
+    FROM sales_line_items s LEFT JOIN beside b ON b.document_id = s.document_id WHERE receipt_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT w.*, CAST(w.sales_amount AS DOUBLE) * 100 / nullif(CAST(sum(w.sales_amount) OVER (PARTITION BY w.week_start_date) AS DOUBLE), 0) AS share_pct,
+       CAST(row_number() OVER (PARTITION BY w.week_start_date ORDER BY w.sales_amount DESC NULLS LAST, w.store_id NULLS LAST) AS INT) AS sales_rank,
+       CASE WHEN p.sales_amount > 0 THEN CAST(w.sales_amount - p.sales_amount AS DOUBLE) * 100 / CAST(p.sales_amount AS DOUBLE) END AS change_pct
+FROM weekly w LEFT JOIN weekly p ON p.week_start_date = w.week_start_date - 7 AND p.store_id IS NOT DISTINCT FROM w.store_id
+""")

@@ -15,17 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstack.operators import (
     approx,
+    baskets,
+    branches,
     calendar,
     forecast,
     inventory,
+    matching,
+    profiling,
     quality,
+    returning,
     sales,
     segmentation,
     staging,
     workforce,
 )
 from tillstack.plans.models import Models
-from tillstack.sources.tables import RAW_TABLES
+from tillstack.sources.tables import RAW_SCHEMAS, RAW_TABLES
 
 DateLike = str | _dt.date | None
 
@@ -171,9 +176,45 @@ def demand_forecast(spark: SparkSession, location: str, cutoff: DateLike = None)
 
 
 def customer_segmentation(spark: SparkSession, location: str) -> DataFrame:
-    """Club members with recency, frequency and spend scores and a segment."""
+    """Club members by how recently and how much they buy, guest cards apart."""
     m = Models(spark, location)
-    return segmentation.customer_segmentation(m.sales_line_items, m.raw.documents_continue)
+    return segmentation.customer_segmentation(m.shopper_receipts, m.raw.members)
+
+
+def member_retention_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """Members of each joining month who still buy in the months after, and for how much."""
+    m = Models(spark, location)
+    return segmentation.member_retention_cohorts(m.shopper_receipts, m.raw.members)
+
+
+def member_return_forecast(spark: SparkSession, location: str, cutoff: DateLike = None) -> DataFrame:
+    """The chance that each recent shopper buys again within 60 days of the cutoff."""
+    return returning.member_return_forecast(Models(spark, location).shopper_receipts, cutoff)
+
+
+def basket_affinity(spark: SparkSession, location: str, min_share: str = "0.0005") -> DataFrame:
+    """Items that customers buy together, with support, confidence and lift."""
+    return baskets.basket_affinity(Models(spark, location).sales_line_items, min_share)
+
+
+def recover_line_items(spark: SparkSession, location: str) -> DataFrame:
+    """Sold lines without a known item id, with the catalogue item of the same name."""
+    raw = Models(spark, location).raw
+    return matching.recover_line_items(raw.documentlines, raw.pos_items)
+
+
+# branches ----------------------------------------------------------------
+
+def till_closing(spark: SparkSession, location: str) -> DataFrame:
+    """Receipt totals against the money taken by each payment method, per day and branch."""
+    m = Models(spark, location)
+    return branches.till_closing(m.clean_documents, m.raw.documents_continue, m.raw.receiptlines_continue)
+
+
+def regional_weekly_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Each branch's weekly sales, share of the chain, rank and change on the week before."""
+    m = Models(spark, location)
+    return branches.regional_weekly_summary(m.sales_line_items, m.raw.documents_continue)
 
 
 # inventory ---------------------------------------------------------------
@@ -398,6 +439,18 @@ def late_receipts(spark: SparkSession, location: str) -> DataFrame:
     return quality.late_receipts(Models(spark, location).clean_documents)
 
 
+def profile_source_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Nulls, blanks, distinct values and skew of every column of the till's tables."""
+    raw = Models(spark, location).raw
+    return profiling.profile_tables({t: raw[t] for t in RAW_SCHEMAS})
+
+
+def discover_join_keys(spark: SparkSession, location: str) -> DataFrame:
+    """Which whole-number columns of the till's tables refer to which keys."""
+    raw = Models(spark, location).raw
+    return profiling.join_keys({t: raw[t] for t in RAW_SCHEMAS})
+
+
 def table_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Exact row count of every raw table, largest first."""
     raw = Models(spark, location).raw

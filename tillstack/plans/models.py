@@ -13,7 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillstack.operators import calendar, dimensions, inventory, sales, staging, workforce
+from tillstack.operators import calendar, dimensions, inventory, sales, segmentation, staging, workforce
 from tillstack.sources.tables import RawTables
 
 
@@ -100,6 +100,10 @@ class Models:
     def sales_fact(self) -> DataFrame:
         return sales.sales_fact(self.sales_line_items)
 
+    @cached_property
+    def shopper_receipts(self) -> DataFrame:
+        return segmentation.shopper_receipts(self.clean_documents, self.raw.documents_continue)
+
     # inventory
     @cached_property
     def current_stock(self) -> DataFrame:

@@ -96,11 +96,27 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("store_id", T.LongType()),
         ("member_id", T.LongType()),
     ),
+    "receiptlines_continue": _schema(
+        ("receipt_id", T.LongType()),
+        ("paymenttype", T.IntegerType()),
+        ("amount", MONEY_RAW),
+    ),
+    "members": _schema(
+        ("member_id", T.LongType()),
+        ("joindate", T.TimestampNTZType()),
+        ("cardkind", T.IntegerType()),
+    ),
+    "deliveries": _schema(
+        ("delivery_id", T.LongType()),
+        ("item_id", T.LongType()),
+        ("deliverytime", T.TimestampNTZType()),
+        ("quantity", QTY_RAW),
+        ("costperunit", MONEY_RAW),
+    ),
 }
 
 # The tables that are copied to the warehouse and covered by the table reports.
-RAW_TABLES: tuple[str, ...] = tuple(t for t in RAW_SCHEMAS if t != "documents_continue")
-
+RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)[:10]
 
 
 def table_path(location: str, table: str) -> str:
