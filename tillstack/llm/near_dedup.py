@@ -5,14 +5,15 @@ in at most as many bits as their sets have different members, and similar sets o
 most (a + b) / 9 of those. Two uses follow:
 
 * Candidates. A long, sparse sketch is cut into blocks. Each differing shingle spoils one block, so
-  similar sets agree on all but n / 4 of the blocks that hold anything, n being either size. Each set is
-  therefore filed under n / 4 + 1 of its blocks, in an order that equal blocks share: most rare shingles
-  first. Similar sets meet under one of them at least. The number of blocks follows the size band, and a
-  set near the lower end of its band is also filed in the band below.
+  similar sets agree on all but n / 4 of the blocks that hold anything, n being either size. Of any n / 4 + 1
+  blocks of a set, in an order that all sets share, similar sets therefore have one in common. The order is
+  by how many sets hold a block, rarest first. Blocks that no other set holds need not be looked at: a set
+  with more than n / 4 of them is similar to none. The number of blocks follows the size band, and a set near
+  the lower end of its band also has blocks in the band below.
 * Pruning. A short sketch dismisses most candidates before their sets are fetched and compared exactly.
 
-Documents under one block are not paired with each other but with the first of them. Only where that
-leaves several components under a block are the others compared across components.
+Sets under one block are not paired with each other but with the first of them, and each set with one such
+first at a time. Only where that leaves several components under a block are the others compared across them.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ from tillstack.llm.common import MIX, WordHashes, byte_strings, mixed, slices, s
 SHINGLE = 5
 #: Sets with fewer shingles have a block for each; larger ones have two shingles a block at most on average.
 SINGLE = 64
-#: Counters for finding frequent shingles, and words of 64 bits in a short sketch.
-COUNTERS, SKETCH = 1 << 17, 16
+#: Words of 64 bits in a short sketch.
+SKETCH = 16
+
 
 def shingles(text: bytes, hashes: WordHashes) -> np.ndarray:
     """Distinct hashes of all runs of five words; of the whole text if it has fewer."""
@@ -57,23 +59,19 @@ def _band_starts() -> list[int]:
 BANDS = np.array(_band_starts())
 
 
-def block_keys(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The keys under which a set is filed. `frequent`: by counter, whether a frequent shingle falls there."""
+def block_keys(found: np.ndarray) -> list[np.ndarray]:
+    """Keys of all blocks that hold anything: those of the set's own size band, then those of the one below if it counts."""
     size = len(found)
-    band = int(np.searchsorted(BANDS, size, "right")) - 1
-    rare, keys = ~frequent[found % np.uint64(COUNTERS)], []
+    band, keys = int(np.searchsorted(BANDS, size, "right")) - 1, []
     for scheme in (band, band - 1) if band and 4 * size <= 5 * (int(BANDS[band]) - 1) else (band,):
         parity = mixed(found + np.uint64((scheme + 1) * int(MIX) % 2**64))
-        if BANDS[scheme] < SINGLE:
-            blocks, weights = parity, rare.astype(np.int64)
-        else:
-            number = np.uint64(int(BANDS[scheme + 1]) * 5 // 8)
-            order = np.argsort(mixed(parity) % number)
-            place = (mixed(parity) % number)[order]
-            starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-            blocks, weights = np.bitwise_xor.reduceat(parity[order], starts), np.add.reduceat(rare[order].astype(np.int64), starts)
-        keys.append(blocks[np.lexsort((blocks, -weights))[: size // 4 + 1]])
-    return np.concatenate(keys)
+        if BANDS[scheme] >= SINGLE:
+            place = mixed(parity) % np.uint64(int(BANDS[scheme + 1]) * 5 // 8)
+            order = np.argsort(place)
+            place = place[order]
+            parity = np.bitwise_xor.reduceat(parity[order], np.flatnonzero(np.r_[True, place[1:] != place[:-1]]))
+        keys.append(parity)
+    return keys
 
 
 def short_sketch(found: np.ndarray) -> np.ndarray:
@@ -99,31 +97,42 @@ def _longs(values) -> pa.Array:
 
 
 def described_sets(docs: DataFrame) -> DataFrame:
-    """A row (doc_id, size, node, sketch) for each document, and rows (counter, n) that count shingles by counter."""
-    names, kinds = ("doc_id", "size", "node", "sketch", "counter", "n"), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+    """A row for each document: doc_id, text_hash, the set's size, its fingerprint `node` (null if empty) and short sketch."""
+    names = ["doc_id", "text_hash", "size", "node", "sketch"]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, total = WordHashes(), np.zeros(COUNTERS, np.int64)
+        hashes = WordHashes()
         for batch in slices(batches, "text"):
             found = [shingles(t, hashes) for t in byte_strings(batch["text"])]
-            total += np.bincount((np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-            nodes = [fingerprint(x) if len(x) else None for x in found]
-            columns = (batch["doc_id"], [len(x) for x in found], nodes, [short_sketch(x) for x in found], [None] * len(found), [None] * len(found))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
-        filled = np.flatnonzero(total)
-        empty = [pa.nulls(len(filled), k) for k in kinds[:4]]
-        yield pa.RecordBatch.from_arrays([*empty, pa.array(filled), pa.array(total[filled])], names)
+            columns = [[len(x) for x in found], [fingerprint(x) if len(x) else None for x in found], [short_sketch(x) for x in found]]
+            kinds = pa.int64(), pa.int64(), pa.list_(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], *map(pa.array, columns, kinds)], names)
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(describe, "doc_id long, text_hash long, size long, node long, sketch array<long>")
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, size long, node long, sketch array<long>, counter long, n long")
+def shared_blocks(docs: DataFrame) -> DataFrame:
+    """(key, node): the blocks under which similar sets meet, at least two sets under each.
 
+    A set in two size bands is two rows of `tag`, which is twice the node, plus one for the band below.
+    """
+
+    def cut(_, found):
+        unique = {fingerprint(x): x for x in found if len(x)}  # copies within a batch are filed once
+        cuts = [(2 * node + below, keys, len(x)) for node, x in unique.items() for below, keys in enumerate(block_keys(x))]
+        sizes = [len(keys) for _, keys, _ in cuts]
+        # how many shared blocks a set may have and still be similar to none
+        spare = [number - size // 4 - 1 for number, (_, _, size) in zip(sizes, cuts, strict=True)]
+        tags = np.array([tag for tag, _, _ in cuts], np.uint64)
+        return [_longs(np.concatenate([*(keys for _, keys, _ in cuts), np.zeros(0, np.uint64)])), _longs(np.repeat(tags, sizes)), pa.array(np.repeat(np.array(spare, np.int32), sizes))]
 
-def frequent_shingles(described: DataFrame) -> np.ndarray:
-    """For each counter whether it holds far more shingles than chance gives it."""
-    rows = described.filter("counter IS NOT NULL").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, np.int64)  # at most one row for each counter
-    counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
-    usual = np.median(counts)
-    return counts > usual + 5 * np.sqrt(usual) + 10
+    under = Window.partitionBy("key")
+    blocks = _sets(docs, cut, "key long, tag long, spare int").select("*", F.count("*").over(under).alias("n"), F.min("tag").over(under).alias("least"), F.max("tag").over(under).alias("most"))
+    by_set = blocks.filter("least != most").groupBy("tag").agg(F.collect_set(F.struct("n", "key")).alias("blocks"), F.first("spare").alias("spare"))
+    first = F.slice(F.sort_array("blocks"), 1, F.size("blocks") - F.col("spare"))
+    filed = by_set.filter(F.size("blocks") > F.col("spare")).select(F.shiftrightunsigned("tag", 1).alias("node"), F.explode(first).alias("block"))
+    return filed.select("block.key", "node")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -155,18 +164,12 @@ def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: in
         pairs.alias("p").join(sketches.alias("x"), F.col("p.a") == F.col("x.node")).join(sketches.alias("y"), F.col("p.b") == F.col("y.node"))
         .filter((bits <= most) & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))).select("a", "b")
     )
-    # a fixed number of bits tells most other documents apart, so that their sets are not shuffled
-    width = 1 << 20
-    wanted = np.zeros(width, bool)
-    wanted[[r[0] for r in near.select(F.explode(F.array("a", "b")).alias("node")).select(F.col("node") % width).distinct().collect()]] = True
-
-    def make(_, found):
-        marks = [fingerprint(x) for x in found]
-        kept = [k for k, m in enumerate(marks) if wanted[m % width] and len(found[k])]
-        return [pa.array([marks[k] for k in kept], pa.int64()), pa.array([found[k].view(np.int64) for k in kept], pa.list_(pa.int64()))]
-
-    nodes = near.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_sets(docs, make, "node long, members array<long>").join(nodes, "node", "left_semi").dropDuplicates(["node"]))
+    # one document of each set is cut into shingles again
+    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sketches, "node").select("text_hash", F.col("doc_id").alias("id"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chosen = texts.join(wanted, (F.xxhash64("text") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    make = lambda _, found: [pa.array([fingerprint(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))]
+    sets = stored(_sets(chosen, make, "node long, members array<long>").dropDuplicates(["node"]))
     common = F.size(F.array_intersect("x.members", "y.members"))
     return stored(
         near.alias("p").join(sets.alias("x"), F.col("p.a") == F.col("x.node")).join(sets.alias("y"), F.col("p.b") == F.col("y.node"))
@@ -175,6 +178,13 @@ def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: in
     )
 
 
+def _open_blocks(filed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Filed sets with their component, where a block has several; `hub` is the first set of the first component."""
+    marked = filed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = marked.groupBy("key").agg(F.min(F.struct("component", "node")).alias("first"), F.max("component").alias("last")).filter("first.component != last")
+    return marked.join(first.select("key", F.col("first.component").alias("main"), F.col("first.node").alias("hub")), "key")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents linked, directly or through others, by a Jaccard similarity of `percent` per cent.
 
@@ -185,32 +195,27 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     if percent < 80:
         raise ValueError("the blocks are laid out for similarities of at least 80 per cent")
     described = stored(described_sets(docs))
-    frequent, described = frequent_shingles(described), described.filter("counter IS NULL")
-    sketches = described.filter("node IS NOT NULL").groupBy("node").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-
-    def file(_, found):
-        unique = {fingerprint(x): x for x in found if len(x)}  # copies within a batch are filed once
-        keys = [block_keys(x, frequent) for x in unique.values()]
-        nodes = np.repeat(np.fromiter(unique, np.int64, len(unique)), [len(k) for k in keys])
-        return [_longs(np.concatenate([*keys, np.zeros(0, np.uint64)])), pa.array(nodes)]
-
-    filed = _sets(docs, file, "key long, node long")
-    under = Window.partitionBy("key")
-    shared = stored(filed.withColumn("hub", F.min("node").over(under)).withColumn("last", F.max("node").over(under)).filter("last > hub").select("key", "node", "hub").distinct())
-    tested = stored(shared.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    links = _similar(tested, docs, sketches, percent)
-    labels = components(links)
-    # under a block with several components, whatever is not in the hub's is compared with all the others
-    # (blocks that hold the same sets count once)
-    shared = shared.withColumn("key", F.bit_xor(F.xxhash64("node")).over(under)).distinct()
-    marked = shared.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    own = F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).over(under)
-    marked = stored(marked.withColumn("main", own).withColumn("others", F.max(F.col("component") != F.col("main")).over(under)).filter("others"))
+    one = F.min(F.struct("text_hash", "doc_id", "size", "sketch")).alias("one")
+    sketches = stored(described.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
+    filed = stored(shared_blocks(docs))
+    spark = docs.sparkSession
+    links = tested = spark.createDataFrame([], "a long, b long")
+    labels = spark.createDataFrame([], "node long, component long")
+    while True:  # each set meets one hub at a time, as long as that joins components
+        blocks = _open_blocks(filed, labels).filter("component != main")
+        pairs = stored(blocks.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+        found = _similar(pairs, docs, sketches, percent)
+        tested = tested.unionAll(pairs)
+        if found.isEmpty():
+            break
+        links = links.unionAll(found)
+        labels = stored(components(links))
+    # under a block with several components left, whatever is not in the first is compared with all the others
+    blocks = stored(_open_blocks(filed, labels))
     rest = (
-        marked.filter("component != main AND node != hub").alias("x").join(marked.filter("node != hub").alias("y"), "key")
-        .filter(F.col("x.component") != F.col("y.component"))
+        blocks.filter("component != main").alias("x").join(blocks.alias("y"), "key").filter(F.col("x.component") != F.col("y.component"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        .join(tested, ["a", "b"], "left_anti")
+        .join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     labels = stored(components(links.unionAll(_similar(stored(rest), docs, sketches, percent))))
     nodes = described.groupBy("node").agg(F.min("doc_id").alias("first")).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
