@@ -233,3 +233,20 @@ def test_the_pipeline_keeps_columns_and_handles_odd_rows(spark, docs, scratch_di
         table = stage(spark, table, scratch_dir)
         assert table.columns == docs.columns
     assert corpus_pipeline.run(spark, scratch_dir).count() > 20
+
+
+def test_pipeline_stages_keep_columns_with_clashing_names(docs, spark, scratch_dir):
+    names = ["score", "predicted", "offending", "digest", "bucket", "split", "keep_id", "group_size", "kept", "first", "size", "taken", "_times", "_copy", "node"]
+    table = docs.select("*", *(F.concat_ws(":", F.lit(n), "doc_id").alias(n) for n in names))
+    labels = spark.createDataFrame([(k, k % 2) for k in range(0, 40, 3)], "doc_id long, toxic int")
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, table, scratch_dir)
+        assert found.columns == table.columns
+        for r in found.collect():
+            assert all(r[n] == f"{n}:{r.doc_id}" for n in names if r.doc_id is not None)
+
+
+def test_toxicity_sample_is_bounded_by_text_size(docs, spark):
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    assert not toxicity.learn(docs, labels, size=10).weights.any()

@@ -138,3 +138,15 @@ def with_rank(df: DataFrame, keys: Sequence[str], ids: Sequence[str], seed: int
 def schema_with(df: DataFrame, more: str) -> StructType:
     """The table's schema followed by the columns of a DDL string."""
     return StructType([*df.schema.fields, *StructType.fromDDL(more).fields])
+
+
+def set_aside(df: DataFrame, *used: str) -> DataFrame:
+    """The `used` columns, with all others in one column, so that no name clashes with those a step adds."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in used] or [F.lit(0).alias("none")]
+    return df.select(*used, F.struct(*others).alias("set aside"))
+
+
+def brought_back(df: DataFrame, like: DataFrame) -> DataFrame:
+    """Undo :func:`set_aside`: the columns of `like`, in their order."""
+    aside = df.schema["set aside"].dataType.names
+    return df.select(*(F.col("set aside")[c].alias(c) if c in aside else F.col(c) for c in like.columns))

@@ -12,8 +12,8 @@ most (a + b) / 9 of those. Two uses follow:
   the lower end of its band also has blocks in the band below.
 * Pruning. A short sketch dismisses most candidates before their sets are fetched and compared exactly.
 
-Sets under one block are not paired with each other but with the first of them, and each set with one such
-first at a time. Only where that leaves several components under a block are the others compared across them.
+Sets under one block are not paired with each other but with the first of them. Only where that leaves
+several components under a block are the others compared across components.
 """
 
 from __future__ import annotations
@@ -178,11 +178,11 @@ def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: in
     )
 
 
-def _open_blocks(filed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Filed sets with their component, where a block has several; `hub` is the first set of the first component."""
+def _divided(filed: DataFrame, labels: DataFrame) -> DataFrame:
+    """Filed sets with their component, of blocks that hold several; `main` is the one with most sets there."""
     marked = filed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = marked.groupBy("key").agg(F.min(F.struct("component", "node")).alias("first"), F.max("component").alias("last")).filter("first.component != last")
-    return marked.join(first.select("key", F.col("first.component").alias("main"), F.col("first.node").alias("hub")), "key")
+    blocks = marked.groupBy("key").agg(F.mode("component", True).alias("main"), F.min("component").alias("least"), F.max("component").alias("most"))
+    return marked.join(blocks.filter("least != most").select("key", "main"), "key")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -198,24 +198,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     one = F.min(F.struct("text_hash", "doc_id", "size", "sketch")).alias("one")
     sketches = stored(described.filter("node IS NOT NULL").groupBy("node").agg(one).select("node", "one.*"))
     filed = stored(shared_blocks(docs))
-    spark = docs.sparkSession
-    links = tested = spark.createDataFrame([], "a long, b long")
-    labels = spark.createDataFrame([], "node long, component long")
-    while True:  # each set meets one hub at a time, as long as that joins components
-        blocks = _open_blocks(filed, labels).filter("component != main")
-        pairs = stored(blocks.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().join(tested, ["a", "b"], "left_anti").groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-        found = _similar(pairs, docs, sketches, percent)
-        tested = tested.unionAll(pairs)
-        if found.isEmpty():
-            break
-        links = links.unionAll(found)
-        labels = stored(components(links))
-    # under a block with several components left, whatever is not in the first is compared with all the others
-    blocks = stored(_open_blocks(filed, labels))
+    # blocks that hold the same sets count once
+    alike = filed.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("sets"))
+    filed = stored(filed.join(alike, "key").select(F.col("sets").alias("key"), "node").distinct())
+    hubs = filed.groupBy("key").agg(F.min("node").alias("hub"))
+    tested = stored(filed.join(hubs, "key").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    links = _similar(tested, docs, sketches, percent)
+    # where that leaves several components, all sets outside the largest are compared across components
+    marked = stored(_divided(filed, components(links)))
     rest = (
-        blocks.filter("component != main").alias("x").join(blocks.alias("y"), "key").filter(F.col("x.component") != F.col("y.component"))
+        marked.filter("component != main").alias("x").join(marked.alias("y"), "key").filter(F.col("x.component") != F.col("y.component"))
         .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        .join(tested.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        .join(tested, ["a", "b"], "left_anti")
     )
     labels = stored(components(links.unionAll(_similar(stored(rest), docs, sketches, percent))))
     nodes = described.groupBy("node").agg(F.min("doc_id").alias("first")).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

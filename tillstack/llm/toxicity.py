@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstack.llm.common import byte_strings, schema_with, slices
@@ -96,11 +96,9 @@ def fit(texts: list[bytes], toxic: np.ndarray, bits: int = 20, rounds: int = 200
     mask = (1 << bits) - 1
     word, sizes = np.concatenate(sentence_words), np.array(sizes)
     del sentence_words
-    lists = [_features(w, mask) for w in ids]
+    width = np.fromiter((1 + sum(n <= len(w) for n in _BEGINNINGS) for w in ids), np.int64, len(ids))
+    feature = np.fromiter(chain.from_iterable(_features(w, mask) for w in ids), np.int32, int(width.sum()))
     del ids
-    width = np.fromiter(map(len, lists), np.int64, len(lists))
-    feature = np.fromiter(chain.from_iterable(lists), np.int32, int(width.sum()))
-    del lists
     of_word, of_sentence = np.repeat(np.arange(len(width)), width), np.repeat(np.arange(len(sizes)), sizes)
     document = np.repeat(np.arange(len(texts)), sentences)
     uses = np.bincount(feature, np.bincount(word, minlength=len(width))[of_word], mask + 1)
@@ -143,16 +141,20 @@ def calibrated(model: SentenceModel, texts: list[bytes], toxic: np.ndarray) -> S
     return SentenceModel(model.weights, model.bias, LIMIT / math.sqrt(values[middle] * values[middle + 1]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, documents: int = 12_000, seed: int = 0) -> SentenceModel:
-    """Fit a model on a seeded sample of at most `documents` labelled documents, a sixth of which calibrate it.
+def learn(docs: DataFrame, labels: DataFrame, documents: int = 12_000, size: int = 32_000_000, seed: int = 0) -> SentenceModel:
+    """Fit a model on a seeded sample of at most `documents` labelled documents and `size` bytes of text, a sixth of which calibrate it.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1; null rows are left out, and a
     document labelled twice is toxic if either label says so).
     """
     marked = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = marked.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(documents)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "toxic").toArrow()
+    order = F.xxhash64("doc_id"), F.col("doc_id")
+    length = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(*order))  # over the sample alone
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("length", length).filter(F.col("length") <= size)
+    rows = rows.orderBy(*order).select("text", "toxic").toArrow()
     texts, toxic = byte_strings(rows["text"]), rows["toxic"].to_numpy()
+    del rows
     aside = len(texts) // 6
     return calibrated(fit(texts[aside:], toxic[aside:]), texts[:aside], toxic[:aside])
 
