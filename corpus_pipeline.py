@@ -1,7 +1,7 @@
 """Prepare a document table for training, stage by stage, from toxicity filter to packed sequences.
 
 Each stage takes (spark, docs, folder) and returns a table; all but the last keep the columns of
-`documents`. `run` writes each stage's table and reads it again as the next one's input.
+`documents`, whatever further ones there are and however they are named. `run` writes each stage's table and reads it again as the next one's input.
 """
 
 from __future__ import annotations
@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstack.llm import exact_dedup, mixing, near_dedup, packing, toxicity
-from tillstack.llm.common import stored
+from tillstack.llm.common import brought_back, set_aside, stored
 from tillstack.llm.queries import VOCABULARY
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that are more likely toxic than not, by a model of the labels in the folder."""
     model = toxicity.learn(docs, spark.read.parquet(f"{location}/labels.parquet"))
-    return toxicity.score(docs, model).filter("predicted = 0").select(docs.columns)
+    return brought_back(toxicity.score(set_aside(docs, "doc_id", "text"), model).filter("predicted = 0"), docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_dedup.deduplicate(exact_dedup.with_digest(docs)).filter("kept").select(docs.columns)
+    found = exact_dedup.deduplicate(exact_dedup.with_digest(set_aside(docs, "doc_id", "text")))
+    return brought_back(found.filter("kept"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -37,8 +38,8 @@ def mixed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Repeat or drop documents so that sources come near their weights. Documents without words or an id stay as they are."""
     found = mixing.mix(docs).filter("size > 0 AND doc_id IS NOT NULL")
     times = found.groupBy("doc_id").agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("_times"))
-    repeated = docs.join(times, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1)))))
-    return repeated.select(docs.columns)
+    joined = set_aside(docs, "doc_id", "text").join(times, "doc_id", "left")
+    return brought_back(joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.coalesce("_times", F.lit(1))))), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
