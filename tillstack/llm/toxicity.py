@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -84,30 +85,30 @@ def fit(texts: list[bytes], toxic: np.ndarray, bits: int = 20, rounds: int = 200
     Features with fewer than `least` uses are left out. With labels of one kind only the bias is fitted.
     """
     ids: dict[bytes, int] = {}
-    sentence_words, sizes, sentences = [], [], np.zeros(len(texts), np.int64)
+    word, sizes, sentences = array("i"), array("i"), np.zeros(len(texts), np.int64)
     for k, text in enumerate(texts):
         for sentence in text.translate(_SIGNS).split(b"\n"):
             if found := set(sentence.split()):
-                sentence_words.append(np.fromiter((ids.setdefault(w, len(ids)) for w in found), np.int32, len(found)))
+                word.extend(ids.setdefault(w, len(ids)) for w in found)
                 sizes.append(len(found))
                 sentences[k] += 1
     if not sizes:
         return SentenceModel(np.zeros(2), -8.0)
     mask = (1 << bits) - 1
-    word, sizes = np.concatenate(sentence_words), np.array(sizes)
-    del sentence_words
+    word, sizes = np.frombuffer(word, np.int32), np.frombuffer(sizes, np.int32)
     width = np.fromiter((1 + sum(n <= len(w) for n in _BEGINNINGS) for w in ids), np.int64, len(ids))
     feature = np.fromiter(chain.from_iterable(_features(w, mask) for w in ids), np.int32, int(width.sum()))
     del ids
-    of_word, of_sentence = np.repeat(np.arange(len(width)), width), np.repeat(np.arange(len(sizes)), sizes)
+    of_word, of_sentence = np.repeat(np.arange(len(width), dtype=np.int32), width), np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     document = np.repeat(np.arange(len(texts)), sentences)
     uses = np.bincount(feature, np.bincount(word, minlength=len(width))[of_word], mask + 1)
     frequent = uses[feature] >= least
     names, feature = np.unique(feature[frequent], return_inverse=True)
     weighty, of_word = np.unique(of_word[frequent], return_inverse=True)
-    place = np.full(len(width), -1)
+    place = np.full(len(width), -1, np.int32)
     place[weighty] = np.arange(len(weighty))
-    of_sentence, word = of_sentence[place[word] >= 0], place[word][place[word] >= 0]
+    word = place[word]
+    of_sentence, word = of_sentence[word >= 0], word[word >= 0]
     weights, bias = np.zeros(len(names)), -6.0
     moment, square, bias_moment, bias_square = np.zeros(len(names)), np.zeros(len(names)), 0.0, 0.0
     toxic = toxic.astype(bool)
