@@ -12,8 +12,11 @@ most (a + b) / 9 of those. Two uses follow:
   the lower end of its band also has blocks in the band below.
 * Pruning. A short sketch dismisses most candidates before their sets are fetched and compared exactly.
 
-Sets under one block are not paired with each other but with the first of them. Only where that leaves
-several components under a block are the others compared across components.
+Sets under one block are not paired with each other but with the first of them, their hub. Where that leaves
+several components under a block, its sets are described by how they differ from the hub. Two sets differ in
+just what their differences from a third one do not share. So differences that are large must overlap for their
+sets to be similar, and sets are compared where rare parts of their differences meet. Many copies of one text,
+each changed in its own way, thus never meet each other.
 """
 
 from __future__ import annotations
@@ -129,10 +132,14 @@ def shared_blocks(docs: DataFrame) -> DataFrame:
 
     under = Window.partitionBy("key")
     blocks = _sets(docs, cut, "key long, tag long, spare int").select("*", F.count("*").over(under).alias("n"), F.min("tag").over(under).alias("least"), F.max("tag").over(under).alias("most"))
-    by_set = blocks.filter("least != most").groupBy("tag").agg(F.collect_set(F.struct("n", "key")).alias("blocks"), F.first("spare").alias("spare"))
-    first = F.slice(F.sort_array("blocks"), 1, F.size("blocks") - F.col("spare"))
-    filed = by_set.filter(F.size("blocks") > F.col("spare")).select(F.shiftrightunsigned("tag", 1).alias("node"), F.explode(first).alias("block"))
-    return filed.select("block.key", "node")
+    return _rarest(blocks.filter("least != most"), "key", "tag").select("key", F.shiftrightunsigned("tag", 1).alias("node"))
+
+
+def _rarest(shared: DataFrame, part: str, *owner: str) -> DataFrame:
+    """Of each owner's parts, all but the `spare` most frequent ones by their count `n`: rows of the owner, a part and how many `left` have its count or a higher one."""
+    parts = shared.groupBy(*owner).agg(F.collect_set(F.struct("n", part)).alias("parts"), F.first("spare").alias("spare"))
+    first = F.slice(F.sort_array("parts"), 1, F.size("parts") - F.col("spare"))
+    return parts.filter(F.size("parts") > F.col("spare")).select(*owner, F.size("parts").alias("all"), F.posexplode(first).alias("place", "one")).select(*owner, f"one.{part}", (F.col("all") - F.col("place")).alias("left"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -156,20 +163,23 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _members(nodes: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The whole sets of some nodes, from one document of each: rows (node, members)."""
+    wanted = nodes.join(sketches, "node").select("text_hash", F.col("doc_id").alias("id"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    chosen = texts.join(wanted, (F.xxhash64("text") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+    make = lambda _, found: [pa.array([fingerprint(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))]
+    return _sets(chosen, make, "node long, members array<long>").dropDuplicates(["node"])
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of set fingerprints whose sets are at least `percent` per cent similar."""
     bits: Column = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH)), F.lit(0))
     most = F.floor((F.col("x.size") + F.col("y.size")) * (100 - percent) / (100 + percent))
-    near = stored(
+    near = (
         pairs.alias("p").join(sketches.alias("x"), F.col("p.a") == F.col("x.node")).join(sketches.alias("y"), F.col("p.b") == F.col("y.node"))
         .filter((bits <= most) & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))).select("a", "b")
     )
-    # one document of each set is cut into shingles again
-    wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sketches, "node").select("text_hash", F.col("doc_id").alias("id"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    chosen = texts.join(wanted, (F.xxhash64("text") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    make = lambda _, found: [pa.array([fingerprint(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))]
-    sets = stored(_sets(chosen, make, "node long, members array<long>").dropDuplicates(["node"]))
     common = F.size(F.array_intersect("x.members", "y.members"))
     return stored(
         near.alias("p").join(sets.alias("x"), F.col("p.a") == F.col("x.node")).join(sets.alias("y"), F.col("p.b") == F.col("y.node"))
@@ -178,11 +188,35 @@ def _similar(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: in
     )
 
 
-def _divided(filed: DataFrame, labels: DataFrame) -> DataFrame:
-    """Filed sets with their component, of blocks that hold several; `main` is the one with most sets there."""
-    marked = filed.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    blocks = marked.groupBy("key").agg(F.mode("component", True).alias("main"), F.min("component").alias("least"), F.max("component").alias("most"))
-    return marked.join(blocks.filter("least != most").select("key", "main"), "key")
+def _across(filed: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) of the best-linked set under each block, and pairs that may be links across components.
+
+    Let x and y differ from the best-linked set h in X and Y. Similar sets differ in at most a share q of the
+    sum of their sizes. If y is similar to h and x is not, similar x and y have more than (|Y| + q (|h| - |y|)) / 2
+    members of X and Y in common. In any case they have one, and all but |x| (100 - percent) / percent of X.
+    The rarest member in common also tells how many more there can be, which must make up for |X| + |Y|.
+    """
+    marked = filed.select("key", "node").join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    number = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    marked = marked.join(number, "node", "left")
+    blocks = marked.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.struct(F.coalesce("links", F.lit(0)), "node")).alias("best"))
+    groups = marked.join(blocks.filter("least != most").select("key", F.col("best.node").alias("hub")), "key").select("hub", "node", "component").filter("node != hub").distinct()
+    own, others = F.size("x.members"), F.size("h.members")
+    apart = groups.alias("g").join(sets.alias("x"), F.col("g.node") == F.col("x.node")).join(sets.alias("h"), F.col("g.hub") == F.col("h.node")).select(
+        "g.*", own.alias("own"), others.alias("others"), F.concat(F.array_except("x.members", "h.members"), F.array_except("h.members", "x.members")).alias("apart"))
+    number, q = F.size("apart"), (100 - percent) / (100 + percent)
+    apart = stored(apart.withColumn("linked", (100 + percent) * number <= (100 - percent) * (F.col("own") + F.col("others"))))
+    # rounding must not add to what is spared
+    spare = F.when(F.col("linked"), F.floor((number + q * (F.col("others") - F.col("own"))) / 2 - 1e-6)).otherwise(number - F.floor(F.col("own") * (100 - percent) / percent) - 1)
+    parts = apart.select("hub", "node", "component", "linked", F.greatest(spare, F.lit(0)).cast("int").alias("spare"), F.explode("apart").alias("part"), (number - q * F.col("own")).alias("excess"))
+    counts = parts.groupBy("hub", "part").agg(F.count("*").alias("n")).filter("n > 1")
+    met = stored(_rarest(parts.join(counts, ["hub", "part"]), "part", "hub", "node", "component", "linked", "excess"))
+    pairs = (
+        met.alias("x").join(met.alias("y"), ["hub", "part"]).filter("x.node < y.node AND x.component != y.component AND NOT (x.linked AND y.linked)")
+        .filter(2 * F.least("x.left", "y.left") >= F.col("x.excess") + F.col("y.excess") - 1e-6)
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    )
+    return apart.filter("linked").select(F.col("hub").alias("a"), F.col("node").alias("b")), stored(pairs)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -201,17 +235,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # blocks that hold the same sets count once
     alike = filed.groupBy("key").agg(F.bit_xor(F.xxhash64("node")).alias("sets"))
     filed = stored(filed.join(alike, "key").select(F.col("sets").alias("key"), "node").distinct())
-    hubs = filed.groupBy("key").agg(F.min("node").alias("hub"))
-    tested = stored(filed.join(hubs, "key").filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
-    links = _similar(tested, docs, sketches, percent)
-    # where that leaves several components, all sets outside the largest are compared across components
-    marked = stored(_divided(filed, components(links)))
-    rest = (
-        marked.filter("component != main").alias("x").join(marked.alias("y"), "key").filter(F.col("x.component") != F.col("y.component"))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-        .join(tested, ["a", "b"], "left_anti")
-    )
-    labels = stored(components(links.unionAll(_similar(stored(rest), docs, sketches, percent))))
+    filed = stored(filed.join(filed.groupBy("key").agg(F.min("node").alias("hub")), "key"))
+    sets = stored(_members(filed.select("node").distinct(), docs, sketches))
+    tested = filed.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = _similar(tested, sketches, sets, percent)
+    best, pairs = _across(filed, links, sets, percent)
+    labels = stored(components(links.unionAll(best).unionAll(_similar(pairs, sketches, sets, percent))))
     nodes = described.groupBy("node").agg(F.min("doc_id").alias("first")).join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     firsts = nodes.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = nodes.join(firsts, "component").select("node", "component_id")
