@@ -178,6 +178,20 @@ def test_neighbours_are_found_and_odd_vectors_left_out(spark):
     assert neighbours.nearest(table.filter("vec_id >= 2000 AND vec_id < 2400"), F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_among_evenly_spread_vectors_and_copies(spark):
+    vectors = np.random.default_rng(5).standard_normal((6000, 48))
+    vectors[100:160] = vectors[100]
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.col("vec_id") % 50 == 0, per_list=100).orderBy("query_id", "rank").toPandas().groupby("query_id")["vec_id"].apply(list)
+    hits = 0
+    for query, near in found.items():
+        distance = ((vectors - vectors[query]) ** 2).sum(1)
+        distance[query] = np.inf
+        hits += len(set(near) & set(np.argsort(distance, kind="stable")[:10]))
+    assert len(found) == 120 and hits >= 0.95 * 1200
+    assert found[100] == list(range(101, 111))
+
+
 def test_licence_lines_are_found(spark, empty):
     table = spark.createDataFrame([(1, "Some text.\nreleased under THE mit license\nMore."), (2, "All rights reserved."), (3, None), (4, "rights of all reserved seats")], "doc_id long, text string")
     assert sorted((r.doc_id, r.line, r.license) for r in licenses.license_notices(table).collect()) == [(1, 1, "MIT"), (2, 0, "All rights reserved")]

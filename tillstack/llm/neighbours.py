@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by Euclidean distance, abandoning candidates early.
 
 Vectors are dealt to the list of their nearest centroid. A query scans the lists whose centroids are
-nearest to it. All vectors are rotated at random first, which spreads their differences evenly over
+nearest to it; how many is learned from some queries whose true neighbours are found among all rows,
+since clustered vectors need few lists and evenly spread ones nearly all. All vectors are rotated at random first, which spreads their differences evenly over
 the dimensions: the distance over a block of dimensions then estimates the whole one, and a
 hypothesis test drops candidates that are surely too far after every block. Those that remain are
 measured exactly on the original vectors.
@@ -48,7 +49,8 @@ def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rota
     size = vectors.shape[1]
     head = min(len(vectors), 4 * number)
     first = ((rotated[:head] - rotated_query) ** 2).sum(1)
-    limit = np.partition(first, number - 1)[number - 1] * (1 + 1e-9) if head >= number else np.inf
+    # rotation rounds copies of one vector apart, by far less than this share of its length
+    limit = (math.sqrt(np.partition(first, number - 1)[number - 1]) + 1e-12 * np.linalg.norm(query)) ** 2 * (1 + 1e-9) if head >= number else np.inf
     alive, partial = np.arange(len(vectors)), np.zeros(len(vectors))
     for start in range(0, size, block):
         end = min(start + block, size)
@@ -61,8 +63,36 @@ def scan(query: np.ndarray, rotated_query: np.ndarray, vectors: np.ndarray, rota
     return alive[best], exact[best]
 
 
+def lists_needed(rows: DataFrame, asked: np.ndarray, ids: np.ndarray, centres: np.ndarray, number: int, recall: float) -> int:
+    """How many lists a query must scan for the share `recall` of its true neighbours to lie in them.
+
+    `rows` has vec_id, embedding and list. The vectors `asked`, with their ids, are compared with every row.
+    """
+
+    def closest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                own = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                distances = (own**2).sum(1) - 2 * asked @ own.T + (asked**2).sum(1)[:, None]
+                distances[ids[:, None] == batch["vec_id"].to_numpy()] = np.inf
+                kept = min(number, batch.num_rows)
+                at = np.argpartition(distances, kept - 1, axis=1)[:, :kept]
+                query = np.repeat(np.arange(len(asked), dtype=np.int32), kept)
+                found = [query, batch["list"].to_numpy()[at.ravel()], distances[query, at.ravel()]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query", "list", "distance"])
+
+    found = rows.mapInArrow(closest, "query int, list int, distance double").filter("distance < double('Infinity')")
+    first = F.row_number().over(Window.partitionBy("query").orderBy("distance"))
+    true = found.withColumn("place", first).filter(F.col("place") <= number).select("query", "list").toPandas()
+    if true.empty:
+        return 1
+    order = np.argsort((centres**2).sum(1) - 2 * asked @ centres.T, axis=1)
+    places = np.argsort(order, axis=1)[true["query"], true["list"]]
+    return int(np.quantile(places, recall, method="higher")) + 1
+
+
 def nearest(
-    vectors: DataFrame, is_query, number: int = 10, per_list: int = 500, probed_share: float = 0.25, sample: int = 20_000, rows_per_task: int = 20_000, seed: int = 0
+    vectors: DataFrame, is_query, number: int = 10, per_list: int = 500, recall: float = 0.98, trials: int = 200, sample: int = 20_000, rows_per_task: int = 20_000, seed: int = 0
 ) -> DataFrame:
     """The `number` nearest other rows of every row for which the column `is_query` holds.
 
@@ -70,7 +100,8 @@ def nearest(
     distance. Every usable row is indexed; null and zero vectors, vectors with null or non-finite
     components and those of another length than most of the sample are left out, and null ids too.
     Centroids, one for about `per_list` rows, are fitted on at most `sample` rows, and so number at
-    most an eighth of that; a query scans `probed_share` of the lists, 8 at least. A list with more than
+    most an eighth of that. A query scans 8 lists at least, and as many as `trials` queries needed to find the
+    share `recall` of their true neighbours. A list with more than
     `rows_per_task` rows, such as one with a very frequent vector, is scanned in parts.
     """
     usable = stored(
@@ -87,7 +118,6 @@ def nearest(
     usable = usable.filter(F.size("embedding") == size)
     lists = int(np.clip(usable.count() // per_list, 1, max(1, len(known) // 8)))
     centres = centroids(known, lists, seed)
-    probes = min(lists, max(8, math.ceil(lists * probed_share)))
     rotation = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
 
     def deal(number_of_lists: int):
@@ -102,6 +132,12 @@ def nearest(
     columns = "vec_id long, embedding array<double>, lists array<int>"
     rows = usable.select("vec_id", "embedding").mapInArrow(deal(1), columns).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
     rows = stored(rows)
+    tried = usable.filter("is_query").orderBy(F.xxhash64(F.lit(seed + 1), "vec_id"), "vec_id").limit(trials).select("vec_id", "embedding").toPandas()
+    if tried.empty:
+        return vectors.sparkSession.createDataFrame([], result)
+    probes = min(lists, 8)
+    if lists > probes:
+        probes = max(probes, lists_needed(rows, np.stack(tried["embedding"]), tried["vec_id"].to_numpy(), centres, number, recall))
     large = {r["list"]: -(-r["count"] // rows_per_task) for r in rows.groupBy("list").count().filter(F.col("count") > rows_per_task).collect()}
     parts = F.coalesce(F.create_map(*(F.lit(x) for kv in large.items() for x in kv))[F.col("list")], F.lit(1)) if large else F.lit(1)
     rows = rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts))
