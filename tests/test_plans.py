@@ -6,7 +6,9 @@ import io
 
 import pytest
 
+from tests.rows import sales_tables
 from tillstack.plans import jobs
+from tillstack.sources import tables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 JOBS = sorted(
@@ -35,3 +37,17 @@ def test_sales_scan_reads_only_the_columns_it_needs(spark, sf0001):
     plan = _plan(jobs.daily_store_sales(spark, sf0001))
     assert "ReadSchema: struct<document_id:bigint,item_id:bigint,itemsqty:decimal(19,4),totalperline_incvat:decimal(19,4)>" in plan
     assert "PushedFilters: [IsNotNull(document_id), IsNotNull(item_id)]" in plan
+
+
+def test_larger_tables_are_dealt_to_more_partitions(spark, scratch_dir, monkeypatch):
+    session, number = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    sales_tables(session)[0].write.parquet(tables.table_path(scratch_dir, "pos_documents"))
+    tables.read_source(session, scratch_dir, "pos_documents")
+    assert session.conf.get(number, None) == spark.conf.get(number, None)
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 50)
+    tables.read_source(session, scratch_dir, "pos_documents")
+    many = int(session.conf.get(number))
+    assert many > int(session.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(tables, "PARTITION_BYTES", 1 << 30)
+    tables.read_source(session, scratch_dir, "pos_documents")
+    assert int(session.conf.get(number)) == many
