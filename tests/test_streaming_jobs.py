@@ -89,3 +89,19 @@ def test_a_daily_sales_batch_run_again_adds_nothing(spark, scratch_dir):
     for _ in range(2):
         add_batch(spark, changes, 1, scratch_dir)
         assert [r.ticket_count for r in read_daily_sales_output(spark, scratch_dir).collect()] == [2 * r.ticket_count for r in once]
+
+
+def test_sales_streams_hold_no_rows_in_memory_between_batches(spark, scratch_dir):
+    docs, lines, pays, _ = sales_tables(spark)
+    src = {name: os.path.join(scratch_dir, "source", name) for name in ("h", "l", "p")}
+    for name, df in (("h", docs), ("l", lines), ("p", pays)):
+        df.write.parquet(src[name] + "/0")
+    h, l, p = (src[name] + "/*" for name in ("h", "l", "p"))
+    stock = lines.selectExpr("item_id", "cast(1 as decimal(19,4)) as starting_qty")
+    out = lambda name: os.path.join(scratch_dir, name)
+    for query in (
+        start_daily_sales_stream(spark, h, l, p, out("days"), out("days_checkpoint")),
+        start_stockout_stream(spark, stock, h, l, out("alerts"), out("alerts_checkpoint")),
+    ):
+        query.awaitTermination()
+        assert query.recentProgress and all(not progress.stateOperators for progress in query.recentProgress)
