@@ -7,6 +7,7 @@ import io
 import pytest
 
 from tests.rows import sales_tables
+from tillstack.operators import profiling
 from tillstack.plans import jobs
 from tillstack.sources import tables
 
@@ -51,3 +52,8 @@ def test_larger_tables_are_dealt_to_more_partitions(spark, scratch_dir, monkeypa
     monkeypatch.setattr(tables, "PARTITION_BYTES", 1 << 30)
     tables.read_source(session, scratch_dir, "pos_documents")
     assert int(session.conf.get(number)) == many
+
+
+def test_columns_are_matched_without_joining_their_values(spark):
+    frames = {name: spark.createDataFrame([(1,), (2,)], "id long") for name in ("orders", "lines")}
+    assert "Join [value" not in _plan(profiling.join_keys(frames))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,26 +59,38 @@ def join_keys(tables: dict[str, DataFrame], unique: str = "0.9", matched: str =
     the key's values that occur in the column, which tells references from
     small codes that match by chance.
 
-    Values are counted per column before columns meet, so a frequent value
-    meets each key once.
+    Values are counted per column first, and a frequent value then is one row.
+    Columns that hold a value learn of each other by a window over it, without
+    a join.  Different rows are told apart by two hashes of all their columns.
     """
-    values = []
+    names, values, different = [], [], []
     for name, df in tables.items():
         whole = [f.name for f in df.schema if isinstance(f.dataType, (T.IntegerType, T.LongType))]
         if not whole:
             continue
-        cells = F.array(*(F.struct(*_named(name, c), F.col(f"`{c}`").cast("bigint").alias("value")) for c in whole))
-        rows = df.groupBy(*(f"`{c}`" for c in df.columns)).agg(F.count("*").alias("_copies"))
-        values.append(rows.select("_copies", F.inline(cells)).filter("value IS NOT NULL"))
-    counted = _union(values).groupBy("table_name", "column_name", "value").agg(F.sum("_copies").alias("n"), F.count("*").alias("rows"))
-    sizes = counted.groupBy("table_name", "column_name").agg(F.sum("n").alias("value_rows"), F.sum("rows").alias("different"), F.count("*").alias("values"))
-    keys = sizes.filter(F.col("values") >= F.lit(Decimal(unique)) * F.col("different"))
-    keys = keys.select(F.col("table_name").alias("key_table"), F.col("column_name").alias("key_column"), F.col("values").alias("key_values"))
-    in_keys = counted.withColumnsRenamed({"table_name": "key_table", "column_name": "key_column"}).join(keys, ["key_table", "key_column"])
-    pairs = (
-        counted.join(in_keys.select("key_table", "key_column", "key_values", "value"), "value").filter("table_name != key_table")
-        .groupBy("table_name", "column_name", "key_table", "key_column", "key_values").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("common"))
+        places = {len(names) + i: F.col(f"`{c}`") for i, c in enumerate(whole)}
+        names += [(place, name, c) for place, c in zip(places, whole)]
+        cells = F.array(*(F.struct(F.lit(place).alias("place"), c.cast("bigint").alias("value")) for place, c in places.items()))
+        values.append(df.select(F.inline(cells)).filter("value IS NOT NULL"))
+        cols = [F.col(f"`{c}`") for c in df.columns]
+        cols += [c.isNull() for c in cols]
+        rows = df.select(F.xxhash64(*cols).alias("long"), F.hash(*cols).alias("short"), *(c.isNotNull().alias(f"has_{p}") for p, c in places.items())).distinct()
+        counts = F.array(*(F.struct(F.lit(p).alias("key"), F.count_if(f"has_{p}").alias("key_rows")) for p in places))
+        different.append(rows.agg(counts.alias("counts")).select(F.inline("counts")))
+    counted = _union(values).groupBy("place", "value").agg(F.count("*").alias("n"))
+    holders = F.sort_array(F.collect_set("place").over(Window.partitionBy("value")))
+    alike = counted.select("place", "n", holders.alias("holders")).groupBy("place", "holders").agg(F.sum("n").alias("n"), F.count("*").alias("values"))
+    pairs = alike.select("place", "n", "values", F.explode("holders").alias("key")).groupBy("place", "key").agg(
+        F.sum("n").alias("matched_rows"), F.sum("values").alias("common")
     )
-    return pairs.join(sizes, ["table_name", "column_name"]).filter(F.col("matched_rows") >= F.lit(Decimal(matched)) * F.col("value_rows")).select(
+    # a column paired with itself has its own totals
+    own = lambda total, column: F.max(F.when(F.col("place") == F.col("key"), F.col(total))).over(Window.partitionBy(column))
+    sized = pairs.withColumns({"value_rows": own("matched_rows", "place"), "key_values": own("common", "key")}).join(_union(different), "key")
+    found = sized.filter(
+        (F.col("key_values") >= F.lit(Decimal(unique)) * F.col("key_rows")) & (F.col("matched_rows") >= F.lit(Decimal(matched)) * F.col("value_rows"))
+    )
+    listed = counted.sparkSession.createDataFrame(names, "place int, table_name string, column_name string")
+    keys = listed.toDF("key", "key_table", "key_column")
+    return found.join(F.broadcast(listed), "place").join(F.broadcast(keys), "key").filter("table_name != key_table").select(
         "table_name", "column_name", "key_table", "key_column", "value_rows", "matched_rows", (F.col("common") / F.col("key_values")).alias("key_coverage")
     )
