@@ -54,6 +54,15 @@ def test_larger_tables_are_dealt_to_more_partitions(spark, scratch_dir, monkeypa
     assert int(session.conf.get(number)) == many
 
 
+def test_tasks_read_bounded_shares_unless_the_session_says_otherwise(spark, scratch_dir):
+    session = spark.newSession()
+    sales_tables(session)[0].write.parquet(tables.table_path(scratch_dir, "pos_documents"))
+    shuffled, scanned = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"
+    session.conf.set(shuffled, "5m")
+    tables.read_source(session, scratch_dir, "pos_documents")
+    assert (session.conf.get(shuffled), session.conf.get(scanned)) == ("5m", "16m")
+
+
 def test_columns_are_matched_without_joining_their_values(spark):
     frames = {name: spark.createDataFrame([(1,), (2,)], "id long") for name in ("orders", "lines")}
     assert "Join [value" not in _plan(profiling.join_keys(frames))
