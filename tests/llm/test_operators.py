@@ -264,3 +264,12 @@ def test_pipeline_stages_keep_columns_with_clashing_names(docs, spark, scratch_d
 def test_toxicity_sample_is_bounded_by_text_size(docs, spark):
     labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
     assert not toxicity.learn(docs, labels, size=10).weights.any()
+
+
+def test_runs_that_come_again_are_added_up_on_the_way():
+    tally, found = compression.Tally(), np.arange(-300_000, 300_000)
+    for weight in (1, 0, 1, 1, 1, 1, 0, 1):
+        tally.add(found, weight)
+        assert sum(len(keys) for keys, _ in tally.waiting) <= 1 << 20
+    keys, n = tally.total()
+    assert (keys == found).all() and (n == 6).all()

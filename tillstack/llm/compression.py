@@ -120,8 +120,33 @@ def unpacked(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
 
 def summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, each with the sum of its counts."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(at, n, len(distinct)).astype(np.int64)
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    del order
+    starts = np.flatnonzero(np.append(np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(n, starts, dtype=np.int64)
+
+
+class Tally:
+    """Counts of keys that arrive in pieces. Pieces are added up before they outgrow what is already summed."""
+
+    def __init__(self):
+        self.keys, self.n, self.waiting = np.zeros(0, np.int64), np.zeros(0, np.int32), []
+
+    def add(self, found: np.ndarray, weight: int) -> None:
+        """Count each of the keys found `weight` times."""
+        tally = pc.value_counts(pa.array(found))
+        self.waiting.append((tally.field("values").to_numpy(), (tally.field("counts").to_numpy() * weight).astype(np.int32)))
+        if sum(len(keys) for keys, _ in self.waiting) > max(len(self.keys), 1 << 20):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """All distinct keys in order and their counts."""
+        keys, n = (np.concatenate(parts) for parts in zip((self.keys, self.n), *self.waiting, strict=True))
+        self.waiting = []
+        self.keys, n = summed(keys, n)
+        self.n = n.astype(np.int32)
+        return self.keys, n
 
 
 def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
@@ -139,17 +164,15 @@ def score_texts(docs: DataFrame, block_bytes: int = 16_000_000) -> DataFrame:
     parted = docs.select("doc_id", "text", "held_out", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, keys, counts = WordHashes(), [], []
+        hashes, tally = WordHashes(), Tally()
         for batch in slices(table.to_batches(), "text", 1_000_000):
             words, numbers, runs, lengths = text_keys(byte_strings(batch["text"]), hashes)
             trained = ~batch["held_out"].to_numpy(zero_copy_only=False).astype(bool)
             for found, each in ((words, numbers), (runs, lengths)):
                 known = np.repeat(trained, each)
-                for part, weight in ((found[known], 1), (found[~known], 0)):
-                    tally = pc.value_counts(pa.array(part))
-                    keys.append(tally.field("values").to_numpy())
-                    counts.append(tally.field("counts").to_numpy() * weight)
-        distinct, n = summed(np.concatenate(keys), np.concatenate(counts))
+                tally.add(found[known], 1)
+                tally.add(found[~known], 0)
+        distinct, n = tally.total()
         cell = (mixed(distinct.view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(cell, kind="stable")
         starts = np.flatnonzero(np.diff(cell[order], prepend=-1))
