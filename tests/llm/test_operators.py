@@ -266,6 +266,18 @@ def test_toxicity_sample_is_bounded_by_text_size(docs, spark):
     assert not toxicity.learn(docs, labels, size=10).weights.any()
 
 
+def test_toxicity_is_fitted_outside_the_driver(docs, spark, monkeypatch):
+    here, fit = os.getpid(), toxicity.fit
+
+    def elsewhere(*args):
+        assert os.getpid() != here
+        return fit(*args)
+
+    monkeypatch.setattr(toxicity, "fit", elsewhere)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)], "doc_id long, toxic int")
+    assert len(toxicity.learn(docs, labels).weights)
+
+
 def test_runs_that_come_again_are_added_up_on_the_way():
     tally, found = compression.Tally(), np.arange(-300_000, 300_000)
     for weight in (1, 0, 1, 1, 1, 1, 0, 1):

@@ -146,18 +146,27 @@ def learn(docs: DataFrame, labels: DataFrame, documents: int = 12_000, size: int
     """Fit a model on a seeded sample of at most `documents` labelled documents and `size` bytes of text, a sixth of which calibrate it.
 
     `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1; null rows are left out, and a
-    document labelled twice is toxic if either label says so).
+    document labelled twice is toxic if either label says so). The sample is fitted in a task, so that
+    the driver holds nothing but the weights.
     """
     marked = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = marked.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(documents)
     order = F.xxhash64("doc_id"), F.col("doc_id")
     length = F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).over(Window.orderBy(*order))  # over the sample alone
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("length", length).filter(F.col("length") <= size)
-    rows = rows.orderBy(*order).select("text", "toxic").toArrow()
-    texts, toxic = byte_strings(rows["text"]), rows["toxic"].to_numpy()
-    del rows
-    aside = len(texts) // 6
-    return calibrated(fit(texts[aside:], toxic[aside:]), texts[:aside], toxic[:aside])
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += byte_strings(batch["text"])
+            toxic += batch["toxic"].to_pylist()
+        aside, toxic = len(texts) // 6, np.array(toxic, np.int64)
+        model = calibrated(fit(texts[aside:], toxic[aside:]), texts[:aside], toxic[:aside])
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.astype(np.float32).tobytes()], "bias": [float(model.bias)], "scale": [float(model.scale)]})
+
+    one = rows.coalesce(1).sortWithinPartitions(*order).select("text", "toxic")
+    model = one.mapInArrow(fitted, "weights binary, bias double, scale double").first()
+    return SentenceModel(np.frombuffer(model.weights, np.float32), model.bias, model.scale)
 
 
 def score(docs: DataFrame, model: SentenceModel) -> DataFrame:
