@@ -52,3 +52,9 @@ def test_a_receipt_loaded_twice_is_not_counted_twice_over(spark, scratch_dir):
     both = _save(spark, f"{scratch_dir}/b", [*FIRST, (4, "2024-02-09", 9)])
     assert merge_sales_fact(spark, both, fact) == 1
     assert _rows(read_sales_fact(spark, fact)) == _rows(sales_fact_from(both))
+
+
+def test_keys_are_made_where_the_fact_is_stored(spark, scratch_dir):
+    rows = sales_fact_from(_save(spark, f"{scratch_dir}/a", FIRST))
+    store_sales_fact(spark, rows.drop("sales_key"), f"{scratch_dir}/fact", 5)
+    assert _rows(read_sales_fact(spark, f"{scratch_dir}/fact")) == _rows(rows)

@@ -51,13 +51,22 @@ def sales_fact_from(raw: RawTables, headers: DataFrame | None = None) -> DataFra
 
 
 def _write(fact: DataFrame, fact_path: str, mode: str) -> None:
-    """Replace the fact, or with mode ``dynamic`` only the months that ``fact`` has."""
+    """Replace the fact, or with mode ``dynamic`` only the months that ``fact`` has.
+
+    Rows travel without their hashed keys, which take more room than all other
+    columns and follow from them.
+    """
+    key = sales.sales_key(*map(F.col, ("document_id", "item_id", "receipt_date", "source_sequence", "net_sales_amount")))
     (
-        fact.withColumn(MONTH, F.trunc("receipt_date", "month"))
+        fact.drop("sales_key")
+        .withColumn(MONTH, F.trunc("receipt_date", "month"))
         .hint("rebalance", MONTH)
         .sortWithinPartitions(MONTH, "document_id")
+        .withColumn("sales_key", key)
+        .select(*sales.SALES_FACT_COLUMNS, MONTH)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", mode)
+        .option("compression", "zstd")
         .partitionBy(MONTH)
         .parquet(fact_path)
     )
