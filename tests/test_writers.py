@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstack.plans import jobs, warehouse
 from tillstack.plans.models import Models
-from tillstack.sources.sinks import export_csv, read_csv
+from tillstack.sources.sinks import export_csv, read_csv, write_table
 from tillstack.sources.tables import RAW_TABLES, normalize_names, table_path
 
 
@@ -134,3 +134,8 @@ def test_csv_rows_are_computed_by_several_tasks(spark, scratch_dir):
     task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
     export_csv(spark.range(0, 40, 1, 4).select(task("id").alias("task")), scratch_dir, "tasks.csv")
     assert read_csv(spark, f"{scratch_dir}/tasks.csv").distinct().count() == 4
+
+
+def test_written_tables_are_packed_with_zstd(spark, scratch_dir):
+    write_table(spark.range(3), f"{scratch_dir}/t")
+    assert [f for f in os.listdir(f"{scratch_dir}/t") if f.endswith(".zstd.parquet")]
