@@ -64,6 +64,27 @@ def test_shift_stream_repairs_shifts_when_a_late_punch_arrives(spark, scratch_di
     assert _rows(read_shift_output(spark, args[1]), SHIFT_COLUMNS) == _rows(want, SHIFT_COLUMNS)
 
 
+def test_shift_stream_leaves_months_without_new_punches_alone(spark, scratch_dir):
+    # Invented punches. The third batch comes late and parts the shift that the first two seemed to make.
+    batches = [
+        [(1, 1, "2024-01-10 09:00:00", 1), (1, 2, "2024-01-10 17:00:00", 2), (1, 1, "2024-01-31 22:00:00", 3), (2, 1, "2024-02-28 20:00:00", 4)],
+        [(1, 2, "2024-02-01 06:00:00", 5), (2, 2, "2024-04-02 08:00:00", 6)],
+        [(2, 91, "2024-03-05 08:00:00", 7), (2, 92, "2024-03-05 12:00:00", 8)],
+    ]
+    src, args = os.path.join(scratch_dir, "source"), [os.path.join(scratch_dir, x) for x in ("landing", "output", "checkpoint")]
+    seen, files = [], []
+    for number, rows in enumerate(batches):
+        seen += rows
+        columns = "employee_id long, movementtype int, at string, sourcesequence long"
+        table = lambda rows: spark.createDataFrame(rows, columns).selectExpr(
+            "employee_id", "'x' AS employee_name", "movementtype", "cast(at AS timestamp_ntz) AS attendancedatetime", "sourcesequence")
+        table(rows).write.parquet(f"{src}/{number}")
+        start_shift_stream(spark, src + "/*", *args).awaitTermination()
+        assert _rows(read_shift_output(spark, args[1]), SHIFT_COLUMNS) == _rows(workforce.work_shifts(table(seen)), SHIFT_COLUMNS)
+        files.append(spark.read.parquet(args[1]).filter("start_sequence = 1").selectExpr("_metadata.file_path").collect())
+    assert len(files[0]) == 1 and files[0] == files[1] == files[2]
+
+
 def test_stockout_stream_goes_on_after_a_batch_without_alerts(spark, scratch_dir):
     docs, lines, _, _ = sales_tables(spark)
     src = {name: os.path.join(scratch_dir, "source", name) for name in ("h", "l")}
